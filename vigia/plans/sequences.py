@@ -158,15 +158,16 @@ def panel_windows(panel: DataFrame, folds: Sequence[str] = ("train", "test"), in
 def with_positions(windows: DataFrame, ids: DataFrame, validation_fraction: float = VALIDATION_FRACTION) -> DataFrame:
     """Sample position in (window start, entity id) order, and the validation flag.
 
-    Every entity has every window, so position = w * N + id - 1, with N the
-    number of entities; the held-out tail is position >= floor(n * (1 - f)).
+    Every entity has every window, so position = k * N + id - 1, with k the
+    window's rank among the sample's starts and N the number of entities; the held-out tail is position >= floor(n * (1 - f)).
     """
     n_entities = ids.count()
-    n_windows = windows.select("w").distinct().count()
-    n = n_entities * n_windows
+    starts = sorted(r[0] for r in windows.select("w").distinct().collect())
+    n = n_entities * len(starts)
     cut = math.floor(n * (1.0 - validation_fraction))
+    first_w = starts[0] if starts else 0
     out = windows.join(ids, "Neighborhood").withColumn(
-        "position", (F.col("w") * F.lit(n_entities) + F.col("Neighborhood_ID") - F.lit(1)).cast("long"))
+        "position", ((F.col("w") - F.lit(first_w)) * F.lit(n_entities) + F.col("Neighborhood_ID") - F.lit(1)).cast("long"))
     return out.withColumn("validation", F.col("position") >= F.lit(cut))
 
 
