@@ -237,3 +237,7 @@ ORDER BY p, year_column NULLS FIRST, month_column NULLS FIRST, alcaldia_colonia
          Categoria NULLS FIRST, latitud NULLS FIRST, longitud NULLS FIRST
 LIMIT 1
 """
+
+STREAM_SELECTION_POINT_COUNTS_SQL = f"""
+SELECT selection_id, points FROM ({SELECTION_POINT_COUNTS_SQL})
+"""

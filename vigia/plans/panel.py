@@ -208,3 +208,68 @@ SELECT i.Neighborhood, m.year_month,
 FROM ids i CROSS JOIN months m
 LEFT JOIN wide w ON w.Neighborhood = i.Neighborhood AND w.year_month = m.year_month
 """
+
+NEIGHBOURHOOD_IDS_SQL = f"""
+SELECT Neighborhood, row_number() OVER (ORDER BY Neighborhood COLLATE "binary") AS Neighborhood_ID
+FROM (SELECT DISTINCT Neighborhood FROM ({COUNTED_ROWS_SQL}))
+"""
+
+PERIOD_BOUNDS_SQL = f"""
+SELECT min(year_month) AS first_month, max(year_month) AS last_month,
+       CAST(date_diff('month', min(year_month), max(year_month)) + 1 AS INTEGER) AS months
+FROM ({COUNTED_ROWS_SQL})
+"""
+
+MONTHLY_CUMULATIVE_SHARE_SQL = f"""
+WITH counted AS ({COUNTED_ROWS_SQL}),
+months AS (
+    SELECT CAST(unnest(generate_series(min(year_month), max(year_month), INTERVAL 1 MONTH)) AS DATE) AS year_month
+    FROM counted
+),
+per AS (SELECT year_month, count(*) AS n FROM counted GROUP BY 1)
+SELECT m.year_month, coalesce(per.n, 0) AS "rows",
+       100.0 * sum(coalesce(per.n, 0)) OVER (ORDER BY m.year_month) / (SELECT count(*) FROM counted) AS cumulative_pct
+FROM months m LEFT JOIN per USING (year_month)
+"""
+
+PANEL_ROWS_PER_ID_SQL = f"""
+SELECT Neighborhood_ID, count(*) AS "rows",
+       sum(burglary + danger_of_well_being + domestic_violence + fraud + homicide + property_damage
+           + robbery_with_violence + robbery_without_violence + sexual_crime + threats) AS incidents
+FROM ({MONTHLY_PANEL_SQL}) GROUP BY Neighborhood_ID
+"""
+
+OBSERVED_CELLS_PER_NEIGHBOURHOOD_SQL = f"""
+SELECT Neighborhood, count(*) AS cells, sum("Count") AS incidents,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, Neighborhood COLLATE "binary") AS INTEGER) AS rank
+FROM ({SPARSE_MONTHLY_COUNTS_SQL}) GROUP BY Neighborhood
+"""
+
+STACK_NEIGHBOURHOODS_SQL = f"""
+SELECT * EXCLUDE (Neighborhood_ID) FROM ({MONTHLY_PANEL_SQL})
+"""
+
+CATEGORY_SERIES_SQL = f"""
+SELECT Neighborhood, min(year_month) AS first_month, list(burglary ORDER BY year_month) AS series
+FROM ({MONTHLY_PANEL_SQL}) GROUP BY Neighborhood
+"""
+
+NEIGHBOURHOOD_MATRICES_SQL = f"""
+SELECT Neighborhood, min(year_month) AS first_month,
+       list([burglary, danger_of_well_being, domestic_violence, fraud, homicide, property_damage,
+             robbery_with_violence, robbery_without_violence, sexual_crime, threats] ORDER BY year_month) AS matrix
+FROM ({MONTHLY_PANEL_SQL}) GROUP BY Neighborhood
+"""
+
+TEMPORAL_SPLIT_SQL = f"""
+WITH p AS (SELECT Neighborhood, year_month FROM ({MONTHLY_PANEL_SQL})),
+b AS (SELECT min(year_month) AS f, CAST(date_diff('month', min(year_month), max(year_month)) + 1 AS DOUBLE) AS t FROM p),
+idx AS (
+    SELECT Neighborhood, year_month, CAST(date_diff('month', b.f, year_month) AS INTEGER) AS month_index,
+           round_even(0.7 * b.t, 0) AS cut, round_even(0.7 * b.t - 12, 0) AS test_start
+    FROM p, b
+)
+SELECT 'train' AS fold, Neighborhood, year_month, month_index FROM idx WHERE month_index < cut
+UNION ALL
+SELECT 'test', Neighborhood, year_month, month_index FROM idx WHERE month_index >= test_start
+"""
