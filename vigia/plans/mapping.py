@@ -19,7 +19,7 @@ from vigia.functions.columns import regex_contains
 from vigia.operators.filters import filter_facets, search_keyword
 from vigia.operators.ordering import first_point, sample_rows
 from vigia.plans.cleaning import sampling_rows
-from vigia.schemas import ALL, DEFAULT_CENTER, FACETS
+from vigia.schemas import ALL, DEFAULT_CENTER, FACETS, NUMERIC_FACETS
 from vigia.sources.tables import Tables, most_frequent_value
 
 POINT_ORDER = ("year_column", "month_column", "alcaldia_colonia", "Categoria", "latitud", "longitud")
@@ -73,12 +73,10 @@ def sampled_points(raw: DataFrame, pattern: str, n: int = 100, seed: int = 42) -
 
 # ---------------------------------------------------------------- selection cube
 
-_KEY_TEXT = {
-    "year_column": F.col("year_column").cast("string"),
-    "month_column": F.col("month_column").cast("string"),
-    "alcaldia_colonia": F.col("alcaldia_colonia"),
-    "Categoria": F.col("Categoria"),
-}
+def _key_text(facet: str) -> Column:
+    """A facet as the text selections compare with (numbers in plain decimal)."""
+    c = F.col(facet)
+    return c.cast("string") if facet in NUMERIC_FACETS else c
 
 
 def facet_cube(points: DataFrame) -> DataFrame:
@@ -88,7 +86,7 @@ def facet_cube(points: DataFrame) -> DataFrame:
     Numeric facets are keyed by their plain decimal text.  ``gid`` has one
     bit per rolled-up facet, so a rolled-up facet never meets a real NULL.
     """
-    keyed = points.select(*[_KEY_TEXT[f].alias(f"k_{f}") for f in FACETS],
+    keyed = points.select(*[_key_text(f).alias(f"k_{f}") for f in FACETS],
                           F.struct(*[F.col(c) for c in POINT_ORDER]).alias("pt"))
     return keyed.cube(*[f"k_{f}" for f in FACETS]).agg(
         F.grouping_id().alias("gid"),
