@@ -73,7 +73,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     Unquoted empty fields are NULL and quoted empty fields are empty text,
     so the two stay distinct through a round trip.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("emptyValue", "")
+    # An unquoted empty field comes back from the parser as the null marker,
+    # and a quoted empty field as the empty value; a marker no text holds
+    # keeps the two apart.
+    reader = spark.read.options(**_CSV_OPTIONS).option("nullValue", "\u0000").option("emptyValue", "")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.option("mode", "FAILFAST").csv(path)
 
