@@ -26,6 +26,11 @@ def compound_key(left: str | Column, right: str | Column, sep: str = KEY_SEPARAT
     return F.concat(_col(left), F.lit(sep), _col(right))
 
 
+def key_head(c: str | Column, sep: str = KEY_SEPARATOR) -> Column:
+    """The left part of a compound key (text before the first separator)."""
+    return F.substring_index(_col(c), sep, 1)
+
+
 def parse_date(c: str | Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """Date from text tried against each format in turn; NULL if none fits."""
     c = _col(c)

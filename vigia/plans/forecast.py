@@ -16,6 +16,7 @@ from vigia.models.lstm import MULTISTEP, NEXT_STEP, Architecture
 from vigia.models.scoring import error_sums, params_from_rows, score, step_rows
 from vigia.models.training import TrainConfig, TrainResult, fit, target_means
 from vigia.operators.joins import bounded_broadcast
+from vigia.operators.ordering import rank_by
 from vigia.plans.panel import stored_panel
 from vigia.plans.registry import latest_model, register_model
 from vigia.plans.sequences import (
@@ -93,6 +94,36 @@ def evaluate(windows: DataFrame, params, arch: Architecture = MULTISTEP, by: Seq
     )
 
 
+def category_errors(windows: DataFrame, params, arch: Architecture = MULTISTEP,
+                    measures: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """Mean squared and absolute error per category over all windows and
+    steps, before rounding.  Each window's errors are split by category
+    inside its arrays, so only ten partial rows per task are shuffled."""
+    flat = windows.select("Neighborhood", "window_start", "x", F.flatten("y").alias("y"))
+    scored = score(flat, params, arch, ["Neighborhood", "window_start", "y"])
+    diffs = F.zip_with(F.col("y"), F.col("pred"), lambda a, b: b - a)
+    n = len(measures)
+
+    def of_category(i: int) -> F.Column:
+        return F.filter(diffs, lambda v, k: k % F.lit(n) == F.lit(i))
+
+    parts = []
+    for i, m in enumerate(measures):
+        d = of_category(i)
+        parts.append(F.struct(
+            F.lit(m).alias("category"),
+            F.aggregate(d, F.lit(0.0), lambda acc, v: acc + v * v).alias("se"),
+            F.aggregate(d, F.lit(0.0), lambda acc, v: acc + F.abs(v)).alias("ae"),
+            F.size(d).alias("elems"),
+        ))
+    per = scored.select(F.inline(F.array(*parts)))
+    return per.groupBy("category").agg(
+        (F.sum("se") / F.sum("elems")).alias("mse"),
+        (F.sum("ae") / F.sum("elems")).alias("mae"),
+        F.count(F.lit(1)).alias("samples"),
+    )
+
+
 def next_year(panel: DataFrame, params, arch: Architecture = MULTISTEP) -> DataFrame:
     """Forecast of the twelve months after the panel ends, from each
     neighbourhood's last twelve panel months, rounded half to even."""
@@ -229,6 +260,20 @@ def run_backtest_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate(fold_windows(fold), params, by=["window_start"])
 
 
+def run_forecast_error_by_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-fold error of the newest model per neighbourhood over every test
+    window, worst (highest squared error) first."""
+    fold, params = _scoring_inputs(spark, tables_dir)
+    errors = evaluate(fold_windows(fold), params, by=["Neighborhood"])
+    return rank_by(errors, [F.col("mse").desc(), F.col("Neighborhood").asc()])
+
+
+def run_forecast_error_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-fold error of the newest model per category over every test window."""
+    fold, params = _scoring_inputs(spark, tables_dir)
+    return category_errors(fold_windows(fold), params)
+
+
 def run_forecast_next_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     panel = stored_panel(spark, tables_dir)
     return next_year(panel, newest_params(Tables(spark, tables_dir).model_versions()))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigia.functions.columns import month_bucket, month_range, months_between_starts, parse_date
+from vigia.functions.columns import key_head, month_bucket, month_range, months_between_starts, parse_date
 from vigia.operators.ordering import number_rows, rank_by
 from vigia.plans.cleaning import CLEAN_INCIDENTS_SQL, clean_table
 from vigia.schemas import CATEGORIES, category_column
@@ -97,6 +97,35 @@ def rows_per_id(panel: DataFrame, categories: Sequence[str] = CATEGORIES) -> Dat
     return panel.groupBy("Neighborhood_ID").agg(F.count(F.lit(1)).alias("rows"), F.sum(total).cast("long").alias("incidents"))
 
 
+def borough_coverage(panel: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
+    """Per borough and category: neighbourhoods, panel cells (neighbourhood
+    months), cells with no incident and their share, and incidents.
+
+    The panel is first reduced to one row per neighbourhood over its wide
+    category columns, so the shuffle carries one partial row per
+    neighbourhood and the ten-way unpivot runs on that small table.  The
+    borough is the left part of the neighbourhood key.
+    """
+    cols = [category_column(c) for c in categories]
+    per = panel.groupBy("Neighborhood").agg(
+        F.count(F.lit(1)).alias("_cells"),
+        *[F.count_if(F.col(c) == F.lit(0)).alias(f"_z_{c}") for c in cols],
+        *[F.sum(c).cast("long").alias(f"_n_{c}") for c in cols],
+    )
+    long = per.select(key_head("Neighborhood").alias("Borough"), "_cells", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("category"), F.col(f"_z_{c}").alias("_zero"), F.col(f"_n_{c}").alias("_incidents"))
+        for c in cols
+    ])))
+    out = long.groupBy("Borough", "category").agg(
+        F.count(F.lit(1)).alias("neighbourhoods"),
+        F.sum("_cells").cast("long").alias("cells"),
+        F.sum("_zero").cast("long").alias("zero_cells"),
+        F.sum("_incidents").cast("long").alias("incidents"),
+    )
+    return out.select("Borough", "category", "neighbourhoods", "cells", "zero_cells",
+                      (F.col("zero_cells") / F.col("cells")).alias("zero_share"), "incidents")
+
+
 # ---------------------------------------------------------------- jobs
 
 def panel_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -150,6 +179,10 @@ def run_observed_cells_per_neighbourhood(spark: SparkSession, tables_dir: str) -
     return observed_cells(sparse_counts(clean_table(spark, tables_dir)))
 
 
+def run_panel_coverage_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return borough_coverage(panel_tables(spark, tables_dir)[0])
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the input tables, built on the clean incidents
 # statement of the cleaning job.
@@ -273,3 +306,18 @@ SELECT 'train' AS fold, Neighborhood, year_month, month_index FROM idx WHERE mon
 UNION ALL
 SELECT 'test', Neighborhood, year_month, month_index FROM idx WHERE month_index >= test_start
 """
+
+PANEL_COVERAGE_BY_BOROUGH_SQL = f"""
+WITH long AS (
+    UNPIVOT ({MONTHLY_PANEL_SQL})
+    ON burglary, danger_of_well_being, domestic_violence, fraud, homicide, property_damage,
+       robbery_with_violence, robbery_without_violence, sexual_crime, threats
+    INTO NAME category VALUE n
+)
+SELECT split_part(Neighborhood, ' || ', 1) AS "Borough", category,
+       count(DISTINCT Neighborhood) AS neighbourhoods, count(*) AS cells,
+       count(*) FILTER (WHERE n = 0) AS zero_cells,
+       CAST(count(*) FILTER (WHERE n = 0) AS DOUBLE) / count(*) AS zero_share,
+       sum(n) AS incidents
+FROM long GROUP BY ALL
+"""
