@@ -85,12 +85,17 @@ def facet_cube(points: DataFrame) -> DataFrame:
 
     Numeric facets are keyed by their plain decimal text.  ``gid`` has one
     bit per rolled-up facet, so a rolled-up facet never meets a real NULL.
+    The points are first reduced to one row per finest cell (partial counts
+    map-side), so the sixteen-way expansion of the cube runs over cells,
+    whose number is bounded by the facet domains, not over points.
     """
+    keys = [f"k_{f}" for f in FACETS]
     keyed = points.select(*[_key_text(f).alias(f"k_{f}") for f in FACETS],
                           F.struct(*[F.col(c) for c in POINT_ORDER]).alias("pt"))
-    return keyed.cube(*[f"k_{f}" for f in FACETS]).agg(
+    cells = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("pt").alias("pt"))
+    return cells.cube(*keys).agg(
         F.grouping_id().alias("gid"),
-        F.count(F.lit(1)).alias("points"),
+        F.sum("n").cast("long").alias("points"),
         F.min("pt").alias("first"),
     )
 
