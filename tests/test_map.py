@@ -58,6 +58,15 @@ def test_single_selection_queries(spark):
         assert (row["latitud"], row["longitud"]) == centre
 
 
+def test_bound_sql_selection_matches_brute_force(spark):
+    points = spark.createDataFrame(POINTS, POINT_SCHEMA)
+    # The last selection is a made-up SQL-injection text; bound, it matches nothing.
+    for sel in SELECTIONS + [(10, ALL, ALL, "x' OR '1'='1", ALL)]:
+        choice = dict(zip(["year_column", "month_column", "alcaldia_colonia", "Categoria"], sel[1:]))
+        rows = mapping.selected_points(points, choice).collect()
+        assert len(rows) == _brute(sel)[0]
+
+
 def test_keyword_search_is_unicode_case_insensitive(spark):
     rows = [(2021, 1, "k", "ROBO CON VIOLENCIA", 1.0, 1.0), (2021, 1, "k", "robo con violéncia", 1.0, 1.0),
             (2021, 1, "k", None, 1.0, 1.0), (2021, 1, "k", "VIOLÉNCIA", 1.0, 1.0)]

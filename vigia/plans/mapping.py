@@ -20,6 +20,7 @@ from vigia.operators.filters import filter_facets, search_keyword
 from vigia.operators.ordering import first_point, sample_rows
 from vigia.plans.cleaning import sampling_rows
 from vigia.schemas import ALL, DEFAULT_CENTER, FACETS, NUMERIC_FACETS
+from vigia.sources.io import query_table
 from vigia.sources.tables import Tables, most_frequent_value
 
 POINT_ORDER = ("year_column", "month_column", "alcaldia_colonia", "Categoria", "latitud", "longitud")
@@ -30,6 +31,23 @@ def incident_points(points: DataFrame, selection: Mapping[str, object]) -> DataF
     return filter_facets(points, selection).select("latitud", "longitud")
 
 
+# The map page's selection as one parameterised statement: a facet bound to
+# 'ALL' matches every row, numbers compare as plain decimal text.
+SELECTED_POINTS_SQL = """
+SELECT latitud, longitud FROM {points}
+WHERE (:year_column = 'ALL' OR CAST(year_column AS STRING) = :year_column)
+  AND (:month_column = 'ALL' OR CAST(month_column AS STRING) = :month_column)
+  AND (:alcaldia_colonia = 'ALL' OR alcaldia_colonia = :alcaldia_colonia)
+  AND (:Categoria = 'ALL' OR Categoria = :Categoria)
+"""
+
+
+def selected_points(points: DataFrame, selection: Mapping[str, object]) -> DataFrame:
+    """As ``incident_points``, written as the page's SQL with bound values."""
+    args = {f: str(selection.get(f, ALL)) for f in FACETS}
+    return query_table(points.sparkSession, SELECTED_POINTS_SQL, args, points=points)
+
+
 def point_count(points: DataFrame, selection: Mapping[str, object]) -> DataFrame:
     return filter_facets(points, selection).agg(F.count(F.lit(1)).alias("points"))
 

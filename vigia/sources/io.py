@@ -108,6 +108,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def query_table(spark: SparkSession, sql: str, args: dict | None = None, **tables: DataFrame) -> DataFrame:
+    """Runs a SELECT whose ``{name}`` placeholders name the given tables and
+    whose ``:name`` markers are bound to ``args``.
+
+    Values travel as bound parameters, never pasted into the statement, so a
+    value holding a quote or SQL text is compared as plain text.
+    """
+    return spark.sql(sql, args=args or {}, **tables)
+
+
 def parquet_exists(spark: SparkSession, path: str) -> bool:
     """True when a readable Parquet table exists at ``path``."""
     try:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vigia.functions.columns import compound_key
 from vigia.operators.filters import drop_columns, exclude_value, keep_after, keep_present
 from vigia.operators.joins import bounded_broadcast, recode
 from vigia.plans.cleaning import YEAR_BOUND, city_persons
@@ -46,12 +47,16 @@ def monthly_count_updates(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     Repeated rows are removed over the dropped-column projection by a
     stateful deduplication, so copies arriving in different micro-batches
     still count once; the age repair does not bear on counts and is skipped.
+    The reports carry no arrival time to bound that state by a watermark,
+    so it holds one key per distinct report: on a cluster, run the stream
+    with the RocksDB state store, which keeps it on local disk and in the
+    checkpoint rather than in executor memory.
     """
     rows = drop_columns(city_persons(raw), CLEANING_DROP).dropDuplicates()
     rows = keep_present(keep_after(rows, "anio_hecho", YEAR_BOUND), "sexo")
     rows = exclude_value(recode(rows, lookup, "delito_texto"), "new_cats", IGNORE)
     clean = rows.select(F.col("fecha_hecho").alias("Date"), F.col("new_cats").alias("Category"),
-                        F.concat(F.col("alcaldia_hechos"), F.lit(" || "), F.col("colonia_datos")).alias("Neighborhood"))
+                        compound_key("alcaldia_hechos", "colonia_datos").alias("Neighborhood"))
     return (counted_rows(clean).groupBy("year_month", "Category", "Neighborhood")
             .agg(F.count(F.lit(1)).alias("Count")))
 
