@@ -28,6 +28,7 @@ CASES = {
     "panel_rows_per_id": (panel.run_panel_rows_per_id, panel.PANEL_ROWS_PER_ID_SQL),
     "observed_cells_per_neighbourhood": (panel.run_observed_cells_per_neighbourhood,
                                          panel.OBSERVED_CELLS_PER_NEIGHBOURHOOD_SQL),
+    "panel_rows_per_month": (panel.run_panel_rows_per_month, panel.PANEL_ROWS_PER_MONTH_SQL),
     "panel_coverage_by_borough": (panel.run_panel_coverage_by_borough, panel.PANEL_COVERAGE_BY_BOROUGH_SQL),
     "category_frequencies": (explore.run_category_frequencies, explore.CATEGORY_FREQUENCIES_SQL),
     "neighbourhood_frequencies": (explore.run_neighbourhood_frequencies, explore.NEIGHBOURHOOD_FREQUENCIES_SQL),

@@ -97,6 +97,13 @@ def rows_per_id(panel: DataFrame, categories: Sequence[str] = CATEGORIES) -> Dat
     return panel.groupBy("Neighborhood_ID").agg(F.count(F.lit(1)).alias("rows"), F.sum(total).cast("long").alias("incidents"))
 
 
+def rows_per_month(panel: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
+    """Panel rows and incidents per calendar month.  In a gap-free panel every
+    month carries every neighbourhood, so the row count is constant."""
+    total = sum((F.col(category_column(c)) for c in categories), F.lit(0))
+    return panel.groupBy("year_month").agg(F.count(F.lit(1)).alias("rows"), F.sum(total).cast("long").alias("incidents"))
+
+
 def borough_coverage(panel: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Per borough and category: neighbourhoods, panel cells (neighbourhood
     months), cells with no incident and their share, and incidents.
@@ -179,6 +186,10 @@ def run_observed_cells_per_neighbourhood(spark: SparkSession, tables_dir: str) -
     return observed_cells(sparse_counts(clean_table(spark, tables_dir)))
 
 
+def run_panel_rows_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rows_per_month(panel_tables(spark, tables_dir)[0])
+
+
 def run_panel_coverage_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
     return borough_coverage(panel_tables(spark, tables_dir)[0])
 
@@ -272,6 +283,13 @@ SELECT Neighborhood_ID, count(*) AS "rows",
 FROM ({MONTHLY_PANEL_SQL}) GROUP BY Neighborhood_ID
 """
 
+PANEL_ROWS_PER_MONTH_SQL = f"""
+SELECT year_month, count(*) AS "rows",
+       sum(burglary + danger_of_well_being + domestic_violence + fraud + homicide + property_damage
+           + robbery_with_violence + robbery_without_violence + sexual_crime + threats) AS incidents
+FROM ({MONTHLY_PANEL_SQL}) GROUP BY year_month
+"""
+
 OBSERVED_CELLS_PER_NEIGHBOURHOOD_SQL = f"""
 SELECT Neighborhood, count(*) AS cells, sum("Count") AS incidents,
        CAST(row_number() OVER (ORDER BY count(*) DESC, Neighborhood COLLATE "binary") AS INTEGER) AS rank
