@@ -54,6 +54,22 @@ def test_number_rows_matches_a_global_window(spark):
     assert got == want
 
 
+def test_number_rows_is_gap_free_without_shuffle_reuse(spark):
+    keys = ("spark.sql.exchange.reuse", "spark.sql.adaptive.enabled")
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "false")
+        rows = [(f"n{(i * 7919) % 3001:05d}",) for i in range(12000)]
+        names = spark.createDataFrame(rows, "k string").repartition(6).distinct()
+        got = sorted((r["n"], r["k"]) for r in number_rows(names, ["k"], "n", partitions=8).collect())
+        assert [n for n, _ in got] == list(range(1, 3002))
+        assert [k for _, k in got] == sorted({r[0] for r in rows})
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_sample_is_repeatable_and_without_replacement(spark):
     rows = [(i % 50, f"t{i % 7}") for i in range(400)]
     df = spark.createDataFrame(rows, "a int, b string")

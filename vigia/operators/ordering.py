@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigia.session import Workspace
+
 
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -20,12 +22,16 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "posit
     The rows are range-partitioned on the order, numbered inside each range,
     and shifted by the row counts of all earlier ranges.  Only one row per
     range reaches the offset window, so no task ever holds the whole table.
+    The range of each row is written to the shared checkpoint folder before
+    both passes read it: range bounds come from a sample, and a second
+    evaluation of the partitioning could draw other bounds.
     Rows that tie on the whole order get an arbitrary but gap-free number;
     give a total order for a repeatable result.
     """
     order = _order_cols(order)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = Workspace(df.sparkSession).checkpoint(ranged)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
