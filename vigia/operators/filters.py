@@ -3,7 +3,7 @@ and stays a narrow, pushed-down or code-generated step of the plan."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -103,6 +103,10 @@ def facet_condition(selection: Mapping[str, object], numeric: Iterable[str] = NU
     facets compare as plain decimal text ('7' equals 7, '07' matches
     nothing); a NULL column value never matches.
     """
+    return F.coalesce(_conjunction(_facet_equalities(selection, numeric)), F.lit(False))
+
+
+def _facet_equalities(selection: Mapping[str, object], numeric: Iterable[str] = NUMERIC_FACETS) -> list[Column]:
     numeric = set(numeric)
     conds: list[Column] = []
     for col, value in selection.items():
@@ -113,8 +117,16 @@ def facet_condition(selection: Mapping[str, object], numeric: Iterable[str] = NU
             conds.append(F.col(col) == F.lit(n) if n is not None else F.lit(False))
         else:
             conds.append(F.col(col) == F.lit(str(value)))
-    return F.coalesce(reduce(lambda a, b: a & b, conds, F.lit(True)), F.lit(False))
+    return conds
+
+
+def _conjunction(conds: Sequence[Column]) -> Column:
+    return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
 
 
 def filter_facets(df: DataFrame, selection: Mapping[str, object]) -> DataFrame:
-    return df.where(facet_condition(selection))
+    """Rows matching a facet selection.  Each selected facet is its own
+    equality, so the optimizer pushes them to the Parquet scan (row groups
+    whose statistics exclude the value are skipped); a NULL comparison
+    drops the row as a false one would."""
+    return df.where(_conjunction(_facet_equalities(selection)))
