@@ -20,9 +20,13 @@ from vigia.operators.filters import filter_facets, search_keyword
 from vigia.operators.ordering import first_point, sample_rows
 from vigia.plans.cleaning import sampling_rows
 from vigia.schemas import ALL, DEFAULT_CENTER, FACETS, NUMERIC_FACETS
-from vigia.sources.io import query_table
+from vigia.operators.joins import bounded_broadcast
+from vigia.sources.io import query_table, read_table
 from vigia.sources.tables import Tables, most_frequent_value
 
+# Largest selection cube broadcast to every task, in rows.
+CUBE_BROADCAST_ROWS = 5_000_000
+
 POINT_ORDER = ("year_column", "month_column", "alcaldia_colonia", "Categoria", "latitud", "longitud")
 
 
@@ -194,10 +198,22 @@ def run_sampled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampled_points(Tables(spark, tables_dir).victim_reports(), "asalto")
 
 
-def run_selection_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stored_cube(spark: SparkSession, tables_dir: str, name: str = "selection_cube") -> DataFrame:
+    """Builds the facet cube of a folder's point table, replaces it in the
+    workspace and returns it read back."""
     t = Tables(spark, tables_dir)
-    cube = facet_cube(t.map_points())
-    return answer_selections(t.map_selections(), cube)
+    path = t.workspace.path(name)
+    facet_cube(t.map_points()).write.mode("overwrite").parquet(path)
+    return read_table(spark, path)
+
+
+def run_selection_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers every recorded selection.  The stored cube is broadcast when
+    its row count allows, so the selections are never shuffled and a
+    selection repeated by a third of all requests costs no single task more
+    than its share; beyond the bound both sides are shuffled."""
+    cube = bounded_broadcast(stored_cube(spark, tables_dir), CUBE_BROADCAST_ROWS)
+    return answer_selections(Tables(spark, tables_dir).map_selections(), cube)
 
 
 
