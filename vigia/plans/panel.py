@@ -19,6 +19,7 @@ from vigia.functions.columns import key_head, month_bucket, month_range, months_
 from vigia.operators.ordering import number_rows, rank_by
 from vigia.plans.cleaning import CLEAN_INCIDENTS_SQL, clean_table
 from vigia.schemas import CATEGORIES, category_column
+from vigia.session import Workspace
 from vigia.sources.io import read_table, write_json_lines
 from vigia.sources.tables import Tables
 
@@ -50,8 +51,14 @@ def neighbourhood_ids(entities: DataFrame, entity: str = "Neighborhood", name: s
 
 
 def build_panel(counted: DataFrame, categories: Sequence[str] = CATEGORIES) -> tuple[DataFrame, DataFrame]:
-    """(panel, id dictionary) from the counted rows."""
-    wide = wide_counts(counted, categories)
+    """(panel, id dictionary) from the counted rows.
+
+    The observed (neighbourhood, month) counts are checkpointed to the shared
+    folder first: the calendar bounds, the id numbering and the fill join all
+    read that small aggregate, so the pipeline over the raw reports (with
+    its row-merging shuffle) runs exactly once.
+    """
+    wide = Workspace(counted.sparkSession).checkpoint(wide_counts(counted, categories))
     ids = neighbourhood_ids(wide)
     first = wide.agg(F.min("year_month")).scalar()
     last = wide.agg(F.max("year_month")).scalar()
