@@ -21,6 +21,7 @@ from vigia.functions.columns import month_number, month_range, month_start, mont
 from vigia.operators.ordering import number_rows
 from vigia.plans.panel import stored_panel
 from vigia.schemas import CATEGORIES, CATEGORY_COLUMNS
+from vigia.session import Workspace
 from vigia.sources.io import read_table, write_json_lines
 from vigia.sources.tables import Tables, most_frequent_value
 
@@ -261,8 +262,10 @@ def area_counts(raw: DataFrame, borough: str, category: str, year_bound: int = 2
 
 def area_series(raw: DataFrame, borough: str, category: str) -> DataFrame:
     """Gap-free monthly count series per neighbourhood; all series share the
-    first-to-last counted month calendar."""
-    counts = area_counts(raw, borough, category)
+    first-to-last counted month calendar.  The small per-(neighbourhood,
+    month) counts are checkpointed, so the raw table is scanned once for the
+    calendar bounds, the series and any numbering that follows."""
+    counts = Workspace(raw.sparkSession).checkpoint(area_counts(raw, borough, category))
     bounds = counts.agg(F.min("month").alias("f"), F.max("month").alias("l")).collect()[0]
     per = counts.groupBy("colonia_datos").agg(F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("m"))
     if bounds["f"] is None:
