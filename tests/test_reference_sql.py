@@ -49,9 +49,16 @@ CASES = {
     "category_series": (None, panel.CATEGORY_SERIES_SQL),
     "neighbourhood_matrices": (None, panel.NEIGHBOURHOOD_MATRICES_SQL),
     "temporal_split": (None, panel.TEMPORAL_SPLIT_SQL),
+    "area_series": (None, None),
 }
 
 
+def _sequence_sql(name):
+    from vigia.plans import sequences
+
+    return getattr(sequences, f"{name.upper()}_SQL")
+
+
 def _job(name):
     from vigia.plans import sequences
 
@@ -67,5 +74,5 @@ def test_matches_reference_sql(spark, data_root, folder, name):
         pytest.skip(f"no {folder} folder")
     df = _job(name)(spark, path)
     got = spark_rows(df)
-    want = duck_rows(duck(path), CASES[name][1], df.columns)
+    want = duck_rows(duck(path), CASES[name][1] or _sequence_sql(name), df.columns)
     assert got == want

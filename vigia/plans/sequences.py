@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vigia.functions.columns import month_number, month_range, month_start, months_between_starts
 from vigia.operators.ordering import number_rows
 from vigia.plans.panel import stored_panel
-from vigia.schemas import CATEGORIES, CATEGORY_COLUMNS
+from vigia.schemas import CATEGORIES, CATEGORY_COLUMNS, SPANISH_MONTHS
 from vigia.session import Workspace
 from vigia.sources.io import read_table, write_json_lines
 from vigia.sources.tables import Tables, most_frequent_value
@@ -379,3 +379,42 @@ def run_area_next_step_windows(spark: SparkSession, tables_dir: str) -> DataFram
     raw = Tables(spark, tables_dir).victim_reports()
     borough, category = default_area(raw)
     return next_step_windows(area_series(raw, borough, category))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the input tables: the busiest borough, its most
+# frequent source category, and that pair's gap-free series per neighbourhood.
+
+_MONTH_CASE = "CASE mes_hecho " + " ".join(
+    f"WHEN '{m}' THEN {i}" for i, m in enumerate(SPANISH_MONTHS, start=1)) + " END"
+
+AREA_SERIES_SQL = f"""
+WITH b AS (
+    SELECT alcaldia_hechos AS borough FROM victim_reports WHERE alcaldia_hechos IS NOT NULL
+    GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+),
+c AS (
+    SELECT categoria_fuente AS category FROM victim_reports, b
+    WHERE alcaldia_hechos = b.borough AND categoria_fuente IS NOT NULL
+    GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+),
+picked AS (
+    SELECT colonia_datos, id_carpeta, anio_hecho, {_MONTH_CASE} AS m
+    FROM victim_reports, b, c
+    WHERE categoria_fuente = c.category AND alcaldia_hechos = b.borough
+      AND anio_hecho > 2018 AND NOT isnan(anio_hecho)
+),
+counts AS (
+    SELECT colonia_datos, make_date(CAST(trunc(anio_hecho) AS INTEGER), m, 1) AS month, count(id_carpeta) AS n
+    FROM picked WHERE colonia_datos IS NOT NULL AND m IS NOT NULL GROUP BY ALL
+),
+bounds AS (SELECT min(month) AS f, max(month) AS l FROM counts),
+cal AS (SELECT CAST(unnest(generate_series(f, l, INTERVAL 1 MONTH)) AS DATE) AS month FROM bounds),
+grid AS (
+    SELECT e.colonia_datos, cal.month, coalesce(counts.n, 0) AS n
+    FROM (SELECT DISTINCT colonia_datos FROM counts) e CROSS JOIN cal
+    LEFT JOIN counts USING (colonia_datos, month)
+)
+SELECT colonia_datos, (SELECT f FROM bounds) AS first_month, list(n ORDER BY month) AS series
+FROM grid GROUP BY colonia_datos
+"""
