@@ -50,6 +50,10 @@ CASES = {
     "neighbourhood_matrices": (None, panel.NEIGHBOURHOOD_MATRICES_SQL),
     "temporal_split": (None, panel.TEMPORAL_SPLIT_SQL),
     "area_series": (None, None),
+    "training_windows": (None, None),
+    "last_windows": (None, None),
+    "validation_holdout": (None, None),
+    "axis_labels": (None, None),
 }
 
 

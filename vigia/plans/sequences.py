@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions.columns import month_number, month_range, month_start, months_between_starts
 from vigia.operators.ordering import number_rows
-from vigia.plans.panel import stored_panel
+from vigia.plans.panel import MONTHLY_PANEL_SQL, NEIGHBOURHOOD_IDS_SQL, stored_panel
 from vigia.schemas import CATEGORIES, CATEGORY_COLUMNS, SPANISH_MONTHS
 from vigia.session import Workspace
 from vigia.sources.io import read_table, write_json_lines
@@ -418,3 +418,55 @@ grid AS (
 SELECT colonia_datos, (SELECT f FROM bounds) AS first_month, list(n ORDER BY month) AS series
 FROM grid GROUP BY colonia_datos
 """
+
+# Fold bounds and per-neighbourhood month x category matrices of the panel:
+# the train fold is [0, round(0.7 T)), the test fold [round(0.7 T - 12), T),
+# and a window starting at a fits when a + 24 < the fold's end.
+_WINDOW_BASE_SQL = f"""
+WITH p AS ({MONTHLY_PANEL_SQL}),
+m AS (
+    SELECT Neighborhood, list(year_month ORDER BY year_month) AS months,
+           list([CAST(burglary AS DOUBLE), CAST(danger_of_well_being AS DOUBLE), CAST(domestic_violence AS DOUBLE),
+                 CAST(fraud AS DOUBLE), CAST(homicide AS DOUBLE), CAST(property_damage AS DOUBLE),
+                 CAST(robbery_with_violence AS DOUBLE), CAST(robbery_without_violence AS DOUBLE),
+                 CAST(sexual_crime AS DOUBLE), CAST(threats AS DOUBLE)] ORDER BY year_month) AS matrix
+    FROM p GROUP BY Neighborhood
+),
+b AS (SELECT CAST(date_diff('month', min(year_month), max(year_month)) + 1 AS DOUBLE) AS t FROM p),
+f AS (
+    SELECT 'train' AS fold, 0 AS lo, CAST(round_even(0.7 * t, 0) AS INTEGER) AS hi FROM b
+    UNION ALL
+    SELECT 'test', CAST(round_even(0.7 * t - 12, 0) AS INTEGER), CAST(t AS INTEGER) FROM b
+)
+"""
+
+TRAINING_WINDOWS_SQL = _WINDOW_BASE_SQL + """,
+s AS (SELECT fold, unnest(generate_series(lo, hi - 25)) AS a FROM f WHERE hi - lo >= 25)
+SELECT s.fold, m.Neighborhood, m.months[s.a + 1] AS window_start,
+       m.matrix[s.a + 1 : s.a + 12] AS x, m.matrix[s.a + 13 : s.a + 24] AS y
+FROM s CROSS JOIN m
+"""
+
+LAST_WINDOWS_SQL = _WINDOW_BASE_SQL + """,
+s AS (SELECT fold, hi - 25 AS a FROM f WHERE hi - lo >= 25)
+SELECT s.fold, m.Neighborhood, m.months[s.a + 1] AS window_start,
+       m.matrix[s.a + 1 : s.a + 12] AS x, m.matrix[s.a + 13 : s.a + 24] AS y
+FROM s CROSS JOIN m
+"""
+
+VALIDATION_HOLDOUT_SQL = f"""
+WITH w AS ({LAST_WINDOWS_SQL}),
+ids AS ({NEIGHBOURHOOD_IDS_SQL}),
+n AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM ids)
+SELECT w.Neighborhood, w.window_start, CAST(ids.Neighborhood_ID - 1 AS BIGINT) AS position,
+       ids.Neighborhood_ID - 1 >= floor(n.n * (1.0 - 0.2)) AS validation
+FROM w JOIN ids USING (Neighborhood), n
+WHERE w.fold = 'train'
+"""
+
+AXIS_LABELS_SQL = f"""
+SELECT 'category' AS axis, CAST(position AS INTEGER) AS position, label
+FROM (VALUES {", ".join(f"({i}, '{c}')" for i, c in enumerate(CATEGORIES))}) AS c(position, label)
+UNION ALL
+SELECT 'neighbourhood', CAST(Neighborhood_ID - 1 AS INTEGER), Neighborhood FROM ({NEIGHBOURHOOD_IDS_SQL})
+"""
