@@ -54,6 +54,8 @@ CASES = {
     "last_windows": (None, None),
     "validation_holdout": (None, None),
     "axis_labels": (None, None),
+    "month_by_neighbourhood_wide": (None, None),
+    "area_next_step_windows": (None, None),
 }
 
 

@@ -470,3 +470,28 @@ FROM (VALUES {", ".join(f"({i}, '{c}')" for i, c in enumerate(CATEGORIES))}) AS
 UNION ALL
 SELECT 'neighbourhood', CAST(Neighborhood_ID - 1 AS INTEGER), Neighborhood FROM ({NEIGHBOURHOOD_IDS_SQL})
 """
+
+MONTH_BY_NEIGHBOURHOOD_WIDE_SQL = f"""
+SELECT year_month,
+       {", ".join(f"map_from_entries(list(struct_pack(k := Neighborhood, v := {c}))) AS {c}" for c in CATEGORY_COLUMNS)}
+FROM ({MONTHLY_PANEL_SQL}) GROUP BY year_month
+"""
+
+# Twelve-in, one-out windows of the borough series: a window starting at a
+# fits when a + 13 < the fold's end; samples run in (start, neighbourhood) order.
+AREA_NEXT_STEP_WINDOWS_SQL = f"""
+WITH sr AS ({AREA_SERIES_SQL}),
+b AS (SELECT CAST(max(len(series)) AS DOUBLE) AS t, min(first_month) AS f, count(*) AS n FROM sr),
+fo AS (
+    SELECT 'train' AS fold, 0 AS lo, CAST(round_even(0.7 * t, 0) AS INTEGER) AS hi FROM b
+    UNION ALL
+    SELECT 'test', CAST(round_even(0.7 * t - 12, 0) AS INTEGER), CAST(t AS INTEGER) FROM b
+),
+s AS (SELECT fold, lo, unnest(generate_series(0, hi - lo - 14)) AS k FROM fo WHERE hi - lo >= 14),
+r AS (SELECT colonia_datos, series, row_number() OVER (ORDER BY colonia_datos) - 1 AS r FROM sr)
+SELECT s.fold, r.colonia_datos, CAST(b.f + to_months(CAST(s.lo + s.k AS INTEGER)) AS DATE) AS window_start,
+       CAST(s.k * b.n + r.r AS BIGINT) AS sample,
+       CAST(r.series[s.lo + s.k + 1 : s.lo + s.k + 12] AS DOUBLE[]) AS x,
+       CAST(r.series[s.lo + s.k + 13] AS DOUBLE) AS y
+FROM s CROSS JOIN r CROSS JOIN b
+"""
