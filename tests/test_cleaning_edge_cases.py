@@ -106,3 +106,23 @@ def test_missing_declared_column_fails(spark):
     df = _raw(spark).drop("competencia")
     with pytest.raises(ValueError, match="competencia"):
         conform(df, RAW_SCHEMA)
+
+
+def test_nan_year_and_age_read_as_missing(spark, lookup):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from vigia.sources.io import conform
+
+    nan = F.lit(float("nan"))
+    raw = _raw(spark)
+    raw = raw.withColumn("anio_hecho", F.when(F.col("id_carpeta") == 10, nan).otherwise(F.col("anio_hecho")))
+    raw = raw.withColumn("edad", F.when(F.col("id_carpeta") == 8, nan).otherwise(F.col("edad")))
+    raw = conform(raw, RAW_SCHEMA)
+    clean = cleaning.clean_incidents(raw, lookup).collect()
+    age = cleaning.imputed_age(raw).collect()[0]["imputed_age"]
+    assert not math.isnan(age)
+    assert len(clean) == 5 and "2019-05-01" not in {r["Date"] for r in clean}
+    filled = [r["Age"] for r in clean if r["Date"] == "2019-03-03"]
+    assert len(filled) == 2 and all(a == pytest.approx(age) for a in filled)
