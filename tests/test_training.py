@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 
 from vigia.models.lstm import MULTISTEP, NEXT_STEP
 from vigia.models.training import TrainConfig, fit, target_means
@@ -41,6 +42,21 @@ def test_multistep_training_beats_zeros_and_repeats(spark):
     assert err["mse"] < float(np.mean(ys ** 2))
 
 
+def test_grouped_weight_sums_match_direct_collection(spark):
+    p = _panel(spark, entities=24)
+    samples = forecast.training_samples(p, all_windows=True).cache()
+    bias = target_means(samples, MULTISTEP.outputs)
+    base = dict(arch=MULTISTEP, epochs=3, batch_size=32, patience=10, seed=4, samples_per_partition=64,
+                max_partitions=6)
+    direct = fit(samples, TrainConfig(**base), bias)
+    grouped = fit(samples, TrainConfig(**base, reduce_fan_in=2), bias)
+    for name in direct.params:
+        assert np.allclose(direct.params[name], grouped.params[name], rtol=1e-9, atol=1e-12)
+    for a, b in zip(direct.history, grouped.history):
+        assert a["loss"] == pytest.approx(b["loss"], rel=1e-9)
+        assert a["val_loss"] == pytest.approx(b["val_loss"], rel=1e-9)
+
+
 def test_next_step_training_runs_with_rmsprop(spark):
     rng = np.random.default_rng(0)
     rows = [(i, (rng.integers(0, 5, 12)).astype(float).tolist(), [float(rng.integers(0, 5))], i >= 160)

@@ -5,10 +5,13 @@ target, validation flag) is hash-partitioned on the position and cached.
 Each epoch is one Spark job: every partition receives the broadcast weights
 and optimiser slots, scores its validation samples with the incoming
 weights, then runs mini-batch updates over its own training samples and
-returns its updated weights.  The driver averages them by sample count
-(parameter averaging, as in Zinkevich et al. 2010 and McMahan et al. 2017)
-and decides on early stopping from the validation loss.  Only weights and
-metric totals reach the driver; samples never leave the executors.
+returns its updated weights multiplied by its sample count.  Beyond
+``reduce_fan_in`` partitions these are first summed in groups on the
+executors, so the driver receives at most that many weight vectors.  The
+driver divides the sum by the sample count (parameter averaging, as in
+Zinkevich et al. 2010 and McMahan et al. 2017) and decides on early stopping
+from the validation loss.  Only weights and metric totals reach the driver;
+samples never leave the executors.
 """
 
 from __future__ import annotations
@@ -37,6 +40,7 @@ class TrainConfig:
     steps: int = 12
     samples_per_partition: int = 256
     max_partitions: int | None = None
+    reduce_fan_in: int = 64
 
 
 @dataclass
@@ -50,8 +54,23 @@ def _optimizer(name: str):
     return Adam() if name == "adam" else RMSprop()
 
 
-_STATS_SCHEMA = ("n_train long, loss_sum double, mae_sum double, batches long, "
+_STATS_SCHEMA = ("part long, n_train long, loss_sum double, mae_sum double, batches long, "
                  "val_elems long, val_se double, val_ae double, blob binary")
+_SUMS = ("n_train", "loss_sum", "mae_sum", "val_elems", "val_se", "val_ae")
+
+
+def _add_stats(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One row summing the rows of ``pdf`` in part order: totals, the most
+    batches any part ran, and the element-wise sum of the weighted vectors."""
+    pdf = pdf.sort_values("part", kind="stable")
+    blob = None
+    for b in pdf["blob"]:
+        v = np.frombuffer(b, dtype=np.float64)
+        blob = v.copy() if blob is None else blob + v
+    row = {k: pdf[k].sum() for k in _SUMS}
+    row.update(part=int(pdf["part"].min()), batches=int(pdf["batches"].max()),
+               blob=blob.tobytes() if blob is not None else b"")
+    return pd.DataFrame([row])
 
 
 def _epoch_fn(bstate, config: TrainConfig, epoch: int, train: bool):
@@ -100,8 +119,8 @@ def _epoch_fn(bstate, config: TrainConfig, epoch: int, train: bool):
                 out["batches"] += 1
             out["n_train"] = int(len(tx))
             vec = flat
-        blob = np.concatenate([vec, slots]).tobytes()
-        yield pd.DataFrame([{**out, "blob": blob}])
+        blob = (np.concatenate([vec, slots]) * float(out["n_train"])).tobytes()
+        yield pd.DataFrame([{**out, "part": TaskContext.get().partitionId(), "blob": blob}])
 
     return run
 
@@ -139,7 +158,11 @@ def fit(samples: DataFrame, config: TrainConfig, output_bias: np.ndarray | None
         for epoch in range(1, config.epochs + 2):
             train = epoch <= config.epochs
             bstate = sc.broadcast({"params": params, "slots": slots, "t": t})
-            rows = data.mapInPandas(_epoch_fn(bstate, config, epoch, train), _STATS_SCHEMA).collect()
+            stats = data.mapInPandas(_epoch_fn(bstate, config, epoch, train), _STATS_SCHEMA)
+            if parts > config.reduce_fan_in:
+                stats = (stats.withColumn("_g", F.col("part") % F.lit(config.reduce_fan_in)).groupBy("_g")
+                         .applyInPandas(lambda pdf: _add_stats(pdf.drop(columns="_g")), _STATS_SCHEMA))
+            rows = sorted(stats.collect(), key=lambda r: r["part"])
             bstate.unpersist()
             val_elems = sum(r["val_elems"] for r in rows)
             if pending is not None:
@@ -156,8 +179,7 @@ def fit(samples: DataFrame, config: TrainConfig, output_bias: np.ndarray | None
             total = sum(weights)
             if total == 0:
                 raise ValueError("no training samples")
-            vecs = [np.frombuffer(r["blob"], dtype=np.float64) for r in rows]
-            merged = sum(w * v for w, v in zip(weights, vecs)) / total
+            merged = sum(np.frombuffer(r["blob"], dtype=np.float64) for r in rows if r["n_train"]) / total
             params, slots = merged[:size].copy(), merged[size:].copy()
             t += max(r["batches"] for r in rows)
             pending = {
