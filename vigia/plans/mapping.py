@@ -25,7 +25,7 @@ from vigia.sources.io import query_table, read_table
 from vigia.sources.tables import Tables, most_frequent_value
 
 # Largest selection cube broadcast to every task, in rows.
-CUBE_BROADCAST_ROWS = 5_000_000
+CUBE_BROADCAST_ROWS = 1_000_000
 
 POINT_ORDER = ("year_column", "month_column", "alcaldia_colonia", "Categoria", "latitud", "longitud")
 

@@ -18,7 +18,7 @@ from vigia.operators.filters import drop_columns, exclude_value, keep_after, kee
 from vigia.operators.joins import bounded_broadcast, recode
 from vigia.plans.cleaning import YEAR_BOUND, city_persons
 from vigia.plans.forecast import answer_requests, published_forecast
-from vigia.plans.mapping import answer_selections, stored_cube
+from vigia.plans.mapping import CUBE_BROADCAST_ROWS, answer_selections, stored_cube
 from vigia.plans.panel import counted_rows
 from vigia.schemas import CLEANING_DROP, IGNORE, RAW_SCHEMA
 from vigia.session import Workspace
@@ -102,7 +102,7 @@ def run_stream_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_stream_selection_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers streamed map selections from a cube of the static point table."""
     t = Tables(spark, tables_dir)
-    cube = bounded_broadcast(stored_cube(spark, tables_dir, "streams/selection_points/cube"), STATIC_BROADCAST_ROWS)
+    cube = bounded_broadcast(stored_cube(spark, tables_dir, "streams/selection_points/cube"), CUBE_BROADCAST_ROWS)
     selections = table_stream(spark, tables_dir, "map_selections", t.map_selections().schema)
     answers = answer_selections(selections, cube).select("selection_id", "points")
     return run_answer_stream(answers, t.workspace, "selection_points")
