@@ -30,6 +30,10 @@ from vigia.sources.tables import Tables
 
 FORECAST_KEYS = ("Neighborhood", "year_month")
 
+# Largest long-form forecast (neighbourhood, month, category, value rows of
+# about 50 bytes) broadcast to every task answering requests.
+FORECAST_BROADCAST_ROWS = 2_000_000
+
 
 # ---------------------------------------------------------------- folds and samples
 
@@ -166,7 +170,8 @@ def forecast_for_neighbourhood(forecast: DataFrame, neighbourhood: str, names: S
     return rows.where(F.col("category").isin(cats)).select("Neighborhood", "year_month", "category", "predicted")
 
 
-def answer_requests(requests: DataFrame, forecast: DataFrame, broadcast_limit: int = 5_000_000) -> DataFrame:
+def answer_requests(requests: DataFrame, forecast: DataFrame,
+                    broadcast_limit: int = FORECAST_BROADCAST_ROWS) -> DataFrame:
     """Rows of the published forecast for each request's neighbourhood and
     distinct named categories.  The forecast side has twelve rows per
     neighbourhood and category and is broadcast when its size allows."""

@@ -25,8 +25,6 @@ from vigia.session import Workspace
 from vigia.sources.io import conform, read_table
 from vigia.sources.tables import Tables
 
-# Largest static side broadcast to every micro-batch, in rows.
-STATIC_BROADCAST_ROWS = 5_000_000
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
@@ -113,5 +111,5 @@ def run_stream_forecast_requests(spark: SparkSession, tables_dir: str) -> DataFr
     t = Tables(spark, tables_dir)
     forecast = published_forecast(spark, tables_dir)
     requests = table_stream(spark, tables_dir, "forecast_requests", t.forecast_requests().schema)
-    return run_answer_stream(answer_requests(requests, forecast, STATIC_BROADCAST_ROWS), t.workspace,
+    return run_answer_stream(answer_requests(requests, forecast), t.workspace,
                              "forecast_requests")
