@@ -112,3 +112,57 @@ def test_results_do_not_depend_on_partition_counts(spark, folder, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == two and one
+
+
+AGGREGATES = ("HashAggregate", "ObjectHashAggregate", "SortAggregate")
+LIMITS = ("GlobalLimit", "CollectLimit", "TakeOrderedAndProject", "LocalTableScan")
+# An aggregate bounds its output by groups when it groups on a few keys; the
+# row-merging aggregate groups on every column and bounds nothing.
+MAX_GROUP_KEYS = 4
+
+
+def _bounded_below(node) -> bool:
+    """True when every path from ``node`` down to a leaf passes a limit or a
+    grouping on a few keys first (so the rows reaching ``node`` are bounded
+    by groups, not by incidents)."""
+    name = node.nodeName()
+    if name in LIMITS:
+        return True
+    if name in AGGREGATES and node.groupingExpressions().size() <= MAX_GROUP_KEYS:
+        return True
+    children = node.children()
+    if children.size() == 0:
+        return False
+    return all(_bounded_below(children.apply(i)) for i in range(children.size()))
+
+
+def _global_windows(node, found):
+    if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
+        found.append(node)
+    children = node.children()
+    for i in range(children.size()):
+        _global_windows(children.apply(i), found)
+    return found
+
+
+def test_unpartitioned_windows_only_run_over_aggregates(spark, folder):
+    from vigia.plans import explore
+
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        clean = cleaning.clean_table(spark, folder)
+        counted = panel.counted_rows(clean)
+        frames = [
+            panel.build_panel(counted)[0], panel.cumulative_share(counted),
+            panel.observed_cells(panel.sparse_counts(clean)), explore.category_frequencies(clean),
+            explore.neighbourhood_frequencies(clean), explore.clean_preview(clean),
+        ]
+        seen = 0
+        for df in frames:
+            for window in _global_windows(df._jdf.queryExecution().executedPlan(), []):
+                seen += 1
+                assert _bounded_below(window), window.toString()
+        assert seen >= 3
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
