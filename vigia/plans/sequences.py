@@ -240,11 +240,22 @@ def stack_wide(wide: DataFrame, measures: Sequence[str] = CATEGORY_COLUMNS) -> D
 
 
 def stack_wide_maps(wide: DataFrame, measures: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """Inverse of ``month_wide_maps``: one row per (neighbourhood, month)."""
-    first = measures[0]
-    exploded = wide.select("year_month", *measures, F.explode(F.map_keys(first)).alias("Neighborhood"))
-    return exploded.select("Neighborhood", "year_month",
-                           *[F.element_at(F.col(m), F.col("Neighborhood")).cast("long").alias(m) for m in measures])
+    """Inverse of ``month_wide_maps``: one row per (neighbourhood, month).
+
+    Each map's entries are sorted by neighbourhood once and the sorted value
+    arrays are zipped by position, so a month costs n log n per category
+    instead of a linear map lookup per (neighbourhood, category).  Maps of
+    one month with different neighbourhoods raise an error.
+    """
+    entries = {m: F.array_sort(F.map_entries(F.col(m))) for m in measures}
+    keys = entries[measures[0]].getField("key")
+    same = F.lit(True)
+    for m in measures[1:]:
+        same = same & (entries[m].getField("key") == keys)
+    checked = F.when(same, keys).otherwise(F.raise_error(F.lit("month-wide maps hold different neighbourhoods")))
+    zipped = F.arrays_zip(checked.alias("Neighborhood"), *[entries[m].getField("value").alias(m) for m in measures])
+    rows = wide.select("year_month", F.inline(zipped))
+    return rows.select("Neighborhood", "year_month", *[F.col(m).cast("long").alias(m) for m in measures])
 
 
 # ---------------------------------------------------------------- borough series (prototype model)
