@@ -52,3 +52,35 @@ def test_stream_counts_equal_batch_counts_across_batches_and_restart(spark, data
     want = spark_rows(panel.sparse_counts(cleaning.clean_incidents(both, lookup)))
     got = spark_rows(_stream(spark, folder, ws))
     assert got == want
+
+
+def test_request_answers_arrive_once_across_a_restart(spark):
+    import datetime as dt
+
+    from vigia.plans.forecast import answer_requests
+    from vigia.schemas import CATEGORY_COLUMNS
+    from vigia.streaming.jobs import run_answer_stream
+
+    # Made-up published forecast and requests, the requests arriving in two files.
+    cols = ", ".join(f"{c} bigint" for c in CATEGORY_COLUMNS)
+    forecast = spark.createDataFrame(
+        [(n, dt.date(2023, m, 1), *[10 * i + m for i in range(10)]) for n in ("A || X", "B || Y") for m in (1, 2)],
+        f"Neighborhood string, year_month date, {cols}")
+    schema = "request_id long, neighbourhood string, crime_types array<string>"
+    first = [(1, "A || X", ["fraud", "burglary"]), (2, "B || Y", ["arson"])]
+    second = [(3, "B || Y", ["threats", "threats"]), (4, None, ["fraud"]), (5, "A || X", ["sexual crime"])]
+    folder = tempfile.mkdtemp(prefix="vigia-requests-")
+    table = os.path.join(folder, "forecast_requests.parquet")
+    ws = Workspace(spark, base=os.path.join(folder, "shared"))
+
+    def run():
+        requests = table_stream(spark, folder, "forecast_requests", spark.createDataFrame([], schema).schema)
+        return run_answer_stream(answer_requests(requests, forecast), ws, "requests")
+
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(table)
+    once = spark_rows(run())
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(table)
+    twice = spark_rows(run())
+    batch = spark_rows(answer_requests(spark.createDataFrame(first + second, schema), forecast))
+    assert once == spark_rows(answer_requests(spark.createDataFrame(first, schema), forecast))
+    assert twice == batch and len(batch) == 8
