@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from vigia.operators.joins import bounded_broadcast
 from vigia.session import Workspace, table_path
 
 TREES = 16
-DEPTHS = (3, 5, 8)
-MINIMA = TREES * DEPTHS[-1]
+DEPTHS = (3, 5)
+MINIMA = 128
 SMALL_NODE = 32
+BLOCK_SETS = 128
 
 
 def _sketcher(width: int):
@@ -61,20 +63,40 @@ def _confirmer(width: int, percent: int):
     return confirm
 
 
-def _nodes(sets: DataFrame, depth: int, trees: Column | None = None) -> DataFrame:
+def _block_links(width: int, percent: int):
+    """Links between two blocks of sets, at most one for each outsider and component."""
+    columns = ["a", "b"]
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        texts = pa.array(rows["text"], pa.string())
+        sets = [np.unique(s) for s in Words(texts).shingles(width)]
+        sizes = np.array([len(s) for s in sets])
+        _, token = np.unique(np.concatenate(sets), return_inverse=True)
+        own = np.repeat(np.arange(len(sets)), sizes)
+        left, right = np.flatnonzero(rows["outsider"]), np.flatnonzero(~rows["outsider"])
+        component, ids = rows["component"].to_numpy(), rows["id"].to_numpy()
+        links = []
+        for i in left:
+            has = np.zeros(token.max(initial=0) + 1, bool)
+            has[token[own == i]] = True
+            shared = np.bincount(own, has[token], len(sets))[right]
+            near = right[(100 * shared >= percent * (sizes[i] + sizes[right] - shared)) & (component[right] != component[i])]
+            _, first = np.unique(component[near], return_index=True)
+            links += [(ids[i], ids[j]) for j in near[first]]
+        return pd.DataFrame(links, columns=columns, dtype="int64")
+
+    return link
+
+
+def _nodes(sets: DataFrame, depth: int) -> DataFrame:
     """The node that each set reaches in each tree after ``depth`` branchings.  In
-    tree t, branching d follows the set's smallest token under hash t * 8 + d."""
+    tree t, branching d follows the set's smallest token under hash t * 5 + d."""
     path = lambda t: F.xxhash64(F.lit(t), *[F.col("minima")[t * DEPTHS[-1] + d] for d in range(depth)])
-    every = F.array(*[F.struct(F.lit(t).alias("tree"), path(t).alias("node")) for t in range(TREES)])
-    return (sets.withColumn("_at", F.explode(every if trees is None else F.filter(every, lambda x: F.array_contains(trees, x["tree"]))))
-            .select("id", "n_shingles", "component", "_at.*"))
+    return sets.withColumn("node", F.explode(F.array(*[path(t) for t in range(TREES)]))).drop("minima", "n_shingles")
 
 
-def _alike(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a < b) whose sizes allow the similarity."""
-    return (pairs.where((F.col("a") != F.col("b"))
-                        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+def _ordered(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -89,12 +111,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     its minwise tokens, so two sets of similarity s still share a node at depth d
     with probability s ** d.  In every node all sets are compared with its
     smallest and largest id, which settles large groups of copies with a linear
-    number of pairs.  What the groups found so far leave open is compared
-    exhaustively: a node is small once at most 32 sets lie outside its largest
-    group; larger nodes branch further, and at the last depth they are compared
-    whatever their size.  Minima only propose pairs; links are confirmed on the
-    full sets.  At 0.8 a pair is missed with a probability of about 0.00001,
-    rising to 0.05 where it must descend to the last depth.
+    number of pairs.  What is still open, nodes with sets of several groups, is
+    then compared exhaustively: small nodes pair by pair; larger ones branch
+    further first, and the sets outside their largest group are compared with all
+    others in blocks of bounded size.  Minima only propose pairs; links are
+    confirmed on the full sets.  A pair at 0.8 is missed with a probability of
+    about 0.00002, or 0.002 where it lies in a large node throughout.
 
     Documents without words link with nothing.  A row without an id keeps a NULL
     component and is kept.  Rows that share an id count as one document.
@@ -107,33 +129,51 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     firsts = (sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
               .agg(F.min("doc_id").alias("id")))
     firsts = work.checkpoint(firsts)
-    sets = (sketches.join(firsts.withColumnRenamed("id", "doc_id"), [*same, "doc_id"], "left_semi")
-            .select(F.col("doc_id").alias("id"), "n_shingles", "minima"))
+    sets = work.checkpoint(sketches.join(firsts.withColumnRenamed("id", "doc_id"), [*same, "doc_id"], "left_semi")
+                           .select(F.col("doc_id").alias("id"), "n_shingles", "minima"))
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        ids = bounded_broadcast(work.checkpoint(ids.distinct()))
+        return docs.where("text is not null").join(ids, "doc_id", "left_semi")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        """Pairs that agree in enough minima, then on their full sets."""
+        """Pairs that agree in size and enough minima, then on their full sets."""
         least = percent / 100 - 4.5 * math.sqrt(percent / 100 * (1 - percent / 100) / MINIMA)
-        side = lambda x: sets.select(F.col("id").alias(x), F.col("minima").alias(f"m_{x}"))
+        ids = bounded_broadcast(work.checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+        known = sets.join(ids, "id", "left_semi")
+        side = lambda x: known.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("minima").alias(f"m_{x}"))
         agree = F.size(F.filter(F.zip_with("m_a", "m_b", lambda x, y: x == y), lambda same: same))
         likely = work.checkpoint(pairs.join(side("a"), "a").join(side("b"), "b")
+                                 .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
                                  .where(agree >= math.floor(least * MINIMA)).select("a", "b"))
-        ids = work.checkpoint(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-        texts = docs.join(bounded_broadcast(ids), "doc_id", "left_semi").where("text is not null")
+        texts = texts_of(likely.select(F.explode(F.array("a", "b")).alias("doc_id")))
         text = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
         return work.checkpoint(likely.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b")
                                .mapInArrow(_confirmer(width, percent), "a long, b long").distinct())
 
-    at = work.checkpoint(_nodes(sets.withColumn("component", F.col("id")), DEPTHS[0]))
-    ends = at.groupBy("node").agg(F.min(F.struct("id", "n_shingles")).alias("low"), F.max(F.struct("id", "n_shingles")).alias("high"))
-    stars = (at.join(ends.where("low.id <> high.id"), "node")
-             .select(F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.explode(F.array("low", "high")).alias("end"))
-             .select("b", "n_b", F.col("end.id").alias("a"), F.col("end.n_shingles").alias("n_a")))
-    tried = work.checkpoint(_alike(stars, percent))
+    at = _nodes(sets, DEPTHS[0])
+    ends = at.groupBy("node").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
+    stars = at.join(ends, "node").select("id", F.explode(F.array("low", "high")).alias("end")).where("id <> end")
+    tried = work.checkpoint(stars.select(*_ordered("id", "end")).distinct())
     links = confirmed(tried)
     groups = connected_components(links)
 
-    open_pairs = _open_pairs(work, sets, groups, percent).join(tried, ["a", "b"], "left_anti")
-    more = confirmed(open_pairs)
+    grouped = (sets.join(groups.withColumnRenamed("node", "id"), "id", "left")
+               .withColumn("component", F.coalesce("component", "id")))
+    small, crowded = _open_nodes(work, grouped, DEPTHS[0])
+    small = small.select("node", "id", "component")
+    other = small.select("node", F.col("id").alias("end"), F.col("component").alias("end_component"))
+    pairs = (small.join(other, "node").where("id < end and component <> end_component")
+             .select(F.col("id").alias("a"), F.col("end").alias("b")).distinct())
+    more = confirmed(work.checkpoint(pairs.join(tried, ["a", "b"], "left_anti")))
+
+    crowded = grouped.join(crowded.select("id").distinct(), "id", "left_semi")
+    few, many = _open_nodes(work, crowded, DEPTHS[-1])
+    blocks_ = _facing_blocks(few.unionByName(many))
+    texts = texts_of(blocks_.select(F.col("id").alias("doc_id"))).withColumnRenamed("doc_id", "id")
+    more = more.unionByName(blocks_.join(texts, "id").groupBy("node", "left", "right")
+                            .applyInPandas(_block_links(width, percent), "a long, b long"))
+    more = work.checkpoint(more)
     if more.limit(1).count():
         groups = connected_components(links.unionByName(more))
     owner = (firsts.join(groups, firsts["id"] == groups["node"], "left")
@@ -144,34 +184,28 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
             .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))))
 
 
-def _open_pairs(work: Workspace, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a node but not yet a group."""
-    sets = (sets.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
-            .withColumn("component", F.coalesce("component", "id")))
-    pairs, trees = [], None
-    for depth in DEPTHS:
-        at = work.checkpoint(_nodes(sets, depth, trees))
-        shares = at.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
-        nodes = (shares.groupBy("node").agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("most"))
-                 .where("size > most.n"))
-        nodes = work.checkpoint(nodes.select("node", (F.col("size") - F.col("most.n")).alias("outside"),
-                                             F.col("most.component").alias("largest")))
-        small = nodes if depth == DEPTHS[-1] else nodes.where(F.col("outside") <= SMALL_NODE)
-        member = at.join(small, "node").select("node", "largest", "component", "id", "n_shingles")
-        outside = member.where("component <> largest").select(
-            "node", F.col("id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("c"))
-        found = (member.withColumnsRenamed({"id": "b", "n_shingles": "n_b"}).join(outside, "node")
-                 .where((F.col("component") != F.col("c")) & ((F.col("component") == F.col("largest")) | (F.col("b") > F.col("a")))))
-        pairs.append(work.checkpoint(_alike(found, percent)))
-        crowded = nodes.where(F.col("outside") > SMALL_NODE)
-        if depth == DEPTHS[-1] or not crowded.limit(1).count():
-            break
-        left = at.join(crowded, "node", "left_semi").groupBy("id").agg(F.collect_set("tree").alias("trees"))
-        sets, trees = sets.drop("trees").join(left, "id"), F.col("trees")
-    out = pairs[0]
-    for more in pairs[1:]:
-        out = out.unionByName(more)
-    return out.distinct()
+def _open_nodes(work: Workspace, sets: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+    """Members of the nodes that hold sets of several groups: small nodes, larger ones.
+    ``size`` counts the members, ``largest`` is the group with most of them."""
+    at = _nodes(sets, depth)
+    mixed = at.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                   F.count(F.lit(1)).alias("size")).where("low <> high").select("node", "size")
+    at = work.checkpoint(at.join(mixed, "node"))
+    most = (at.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("node").agg(F.max(F.struct("n", "component"))["component"].alias("largest")))
+    at = work.checkpoint(at.join(most, "node"))
+    return at.where(F.col("size") <= SMALL_NODE), at.where(F.col("size") > SMALL_NODE)
+
+
+def _facing_blocks(members: DataFrame) -> DataFrame:
+    """Deals each node's sets to blocks so that every set outside the largest group
+    (``outsider``) meets every set of the node in one (``left``, ``right``)."""
+    parts = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
+    block = F.pmod(F.xxhash64("id"), parts).cast("int")
+    every = F.explode(F.sequence(F.lit(0), parts - 1))
+    outside = members.where("component <> largest").select("node", "id", "component", block.alias("left"), every.alias("right"), F.lit(True).alias("outsider"))
+    inside = members.select("node", "id", "component", every.alias("left"), block.alias("right"), F.lit(False).alias("outsider"))
+    return outside.unionByName(inside)
 
 
 def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

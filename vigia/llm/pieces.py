@@ -49,9 +49,8 @@ class PieceModel:
         self.raw = [bytes([int(p[3:-1], 16)]) if model.is_byte(i) else b"" if model.is_control(i)
                     else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         # A line break keeps the model's own leading space off the unit; both are cut away.
-        bare = lambda units: [ids[2:] for ids in model.encode(["\n" + u for u in units], num_threads=1)]
-        self.encode = UnitEncoder(UNITS, bare)
-        self.bare = bare
+        self.bare = lambda unit: model.encode("\n" + unit)[2:]
+        self.encode = UnitEncoder(UNITS, "  | \\Z", self.bare)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids`` without the space that every encoding begins with."""
@@ -82,7 +81,7 @@ class PieceModel:
         sequence is the encoding of its text exactly if all its neighbours do."""
         pair = self.raw[left] + self.raw[right]
         try:
-            return self.bare([pair.decode()])[0] == [left, right]
+            return self.bare(pair.decode()) == [left, right]
         except UnicodeDecodeError:  # single bytes of a character never merge
             return True
 

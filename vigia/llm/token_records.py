@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from vigia.session import Workspace, table_path
 
 # Words, final commas and stops, and white space; the tokenizer's own pattern cuts there too.
 UNITS = r" ?\S*[^\W\d_](?=[.,](?:\s|\Z))|[.,](?=\s|\Z)| ?\S+|\s+(?!\S)|\s+"
+RUNS = r"\s |\s\Z| \s"
 # White space to Python but not to the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 NO_ID = -(1 << 63)
@@ -79,14 +80,37 @@ def masked_crc32c(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return ((crc >> 15) | (crc << 17)) + np.uint32(0xA282EAD8)
 
 
+def _byte_letters() -> dict[int, str]:
+    """Byte-level vocabularies write printable bytes as themselves, others from U+0100 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in printable)
+    return {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+def text_encoder(tokenizer) -> Callable[[str], np.ndarray]:
+    """Encodes as ``tokenizer`` does without special tokens, word by word.
+
+    Letters after at most one space are a single word to the tokenizer, so they
+    go straight to its model; anything else takes its whole path.
+    """
+    letters = _byte_letters()
+
+    def unit(u: str) -> list[int]:
+        if u.removeprefix(" ").isalpha():
+            return [t.id for t in tokenizer.model.tokenize(u.encode().decode("latin-1").translate(letters))]
+        return tokenizer.encode(u, add_special_tokens=False).ids
+
+    cached = UnitEncoder(UNITS, RUNS, unit)
+    return lambda text: np.array(unit(text), "<u4") if SEPARATORS.search(text) else cached(text)
+
+
 def _writer(folder: str, tokenizer_file: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        many = lambda units: [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
-        encode = UnitEncoder(UNITS, many)
+        encode = text_encoder(tokenizer)
         kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         store, root = fs.FileSystem.from_uri(folder)
         task = TaskContext.get()
@@ -95,7 +119,7 @@ def _writer(folder: str, tokenizer_file: str, end_id: int):
         with store.open_output_stream(name + attempt) as out, store.open_output_stream(name + attempt + ".idx") as index:
             for block in blocks(batches, "text", 1 << 20):
                 texts = [t or "" for t in block.column("text").to_pylist()]
-                ids = [np.append(np.array(many([t])[0], "<u4") if SEPARATORS.search(t) else encode(t), end_id).astype(kind) for t in texts]
+                ids = [np.append(encode(t), end_id).astype(kind) for t in texts]
                 sizes = np.array([x.nbytes for x in ids], "<u8")
                 head = masked_crc32c(sizes.view("<u2"), np.full(len(ids), 4)).astype("<u4")
                 body = masked_crc32c(np.concatenate(ids).view("<u2"), sizes // 2).astype("<u4")

@@ -1,4 +1,4 @@
-"""Tokenizing by cached units: each distinct piece of text is encoded once."""
+"""Tokenizing by cached words: each distinct word is encoded once per worker."""
 
 from __future__ import annotations
 
@@ -7,30 +7,44 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-CACHED_UNITS = 500_000
+CACHED_WORDS = 300_000
 
 
-class UnitEncoder:
+class UnitEncoder(dict):
     """Encodes texts whose tokens never cross the cuts made by ``pattern``.
 
-    ``encode_batch`` turns a list of units into id lists.  Every character must
-    fall into some unit.  The cache is emptied when it holds ``CACHED_UNITS``, so
-    memory is bounded whatever the vocabulary.
+    Maps a word to the ids of a space and that word.  ``encode`` turns one unit
+    into ids; every character must fall into some unit.  ``runs`` finds white space
+    that makes cutting at single spaces unsafe; such texts are cut by the pattern
+    alone.  The cache is emptied when full, so memory is bounded whatever the
+    vocabulary.
     """
 
-    def __init__(self, pattern: str, encode_batch: Callable[[list[str]], Sequence[Sequence[int]]]):
+    def __init__(self, pattern: str, runs: str, encode: Callable[[str], Sequence[int]]):
+        super().__init__()
         self.units = re.compile(pattern).findall
-        self.encode_batch = encode_batch
-        self.known: dict[str, bytes] = {}
+        self.runs = re.compile(runs).search
+        self.encode = encode
 
     def __call__(self, text: str) -> np.ndarray:
         """Ids of ``text`` as unsigned 32-bit integers."""
-        units = self.units(text)
-        new = [u for u in set(units) if u not in self.known]
-        if new:
-            if len(self.known) + len(new) > CACHED_UNITS:
-                self.known.clear()
-                new = list(set(units))
-            for unit, ids in zip(new, self.encode_batch(new)):
-                self.known[unit] = np.array(ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, units)), "<u4")
+        if self.runs(text):
+            ids = self._by_units(self.units(text))
+        else:
+            first, *words = text.split(" ")
+            ids = self._by_units(self.units(first)) + b"".join(map(self.__getitem__, words))
+        return np.frombuffer(ids, "<u4")
+
+    def __missing__(self, word: str) -> bytes:
+        units = self.units(" " + word)
+        ids = self._ids(units[0]) if len(units) == 1 else self._by_units(units)
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def _ids(self, unit: str) -> bytes:
+        return np.array(self.encode(unit), "<u4").tobytes()
+
+    def _by_units(self, units: list[str]) -> bytes:
+        return b"".join(self[u[1:]] if u[0] == " " and u[1:2].strip() else self._ids(u) for u in units)
