@@ -46,20 +46,22 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str, limit: int = BLOCK_BYTE
 
 
 class Words:
-    """Words of a block of texts, split at ASCII white space, with A-Z lowered.
+    """Words of a block of texts, split at ASCII white space, with A-Z lowered
+    unless ``lower`` is false.
 
     ``hashes`` has a 64-bit hash for each word, ``starts`` and ``ends`` its bytes
     in ``data``; the words of text i are ``bounds[i]:bounds[i + 1]``.  NULL and
     blank texts have no words.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, lower: bool = True):
         texts = pc.fill_null(texts, "").cast(pa.large_binary())
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         first, last = int(offsets[0]), int(offsets[-1])
         raw = np.frombuffer(texts.buffers()[2], np.uint8)[first:last] if last > first else np.zeros(0, np.uint8)
         self.offsets = offsets - first
-        self.data = np.where((raw >= 65) & (raw <= 90), raw + 32, raw)
+        self.raw = raw
+        self.data = np.where((raw >= 65) & (raw <= 90), raw + 32, raw) if lower else raw
         inside = np.zeros(len(raw) + 2, bool)
         inside[1:-1] = ~((raw == 32) | ((raw >= 9) & (raw <= 13)))
         edge = np.zeros(len(raw) + 1, bool)  # a text ends where the next begins
@@ -75,6 +77,11 @@ class Words:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def per_text(self, bytes_: np.ndarray) -> np.ndarray:
+        """Sum over each text of a value for each of its bytes."""
+        total = np.concatenate([[0], np.cumsum(bytes_)])
+        return np.diff(total[self.offsets])
+
     def shingles(self, width: int) -> Iterator[np.ndarray]:
         """For each text, the hash of every run of ``width`` words, in order.
 
