@@ -105,3 +105,21 @@ class Words:
                 yield mix(np.array([h], np.uint64))
             else:
                 yield runs[:0]
+
+
+def counted(parts: Iterator[tuple[np.ndarray, np.ndarray]], merge_at: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """Adds up (keys, counts) within a task and yields the columns ``key`` and ``n``."""
+    keys, counts, held, size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        distinct, at = np.unique(np.concatenate([keys, *(k for k, _ in held)]), return_inverse=True)
+        return distinct, np.bincount(at, np.concatenate([counts, *(n for _, n in held)]), len(distinct)).astype(np.int64)
+
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size > merge_at:
+            (keys, counts), held, size = merged(), [], 0
+    keys, counts = merged()
+    for at in range(0, len(keys), 1 << 16):
+        yield pa.RecordBatch.from_arrays([pa.array(keys[at:at + (1 << 16)].view(np.int64)), pa.array(counts[at:at + (1 << 16)])], ["key", "n"])
