@@ -20,7 +20,7 @@ TREES = 16
 DEPTHS = (3, 5)
 MINIMA = 128
 SMALL_NODE = 32
-BLOCK_SETS = 128
+BLOCK_SETS = 512
 
 
 def _sketcher(width: int):
