@@ -97,7 +97,8 @@ def text_encoder(tokenizer) -> Callable[[str], np.ndarray]:
 
     def unit(u: str) -> list[int]:
         if u.removeprefix(" ").isalpha():
-            return [t.id for t in tokenizer.model.tokenize(u.encode().decode("latin-1").translate(letters))]
+            written = u.replace(" ", letters[32]) if u.isascii() else u.encode().decode("latin-1").translate(letters)
+            return [t.id for t in tokenizer.model.tokenize(written)]
         return tokenizer.encode(u, add_special_tokens=False).ids
 
     cached = UnitEncoder(UNITS, RUNS, unit)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Sequence
 
 import numpy as np
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 
 
 class UnitEncoder(dict):
@@ -16,8 +17,8 @@ class UnitEncoder(dict):
     Maps a word to the ids of a space and that word.  ``encode`` turns one unit
     into ids; every character must fall into some unit.  ``runs`` finds white space
     that makes cutting at single spaces unsafe; such texts are cut by the pattern
-    alone.  The cache is emptied when full, so memory is bounded whatever the
-    vocabulary.
+    alone.  Once the cache is full it takes no more words, so memory is bounded
+    whatever the vocabulary; frequent words are in it by then.
     """
 
     def __init__(self, pattern: str, runs: str, encode: Callable[[str], Sequence[int]]):
@@ -25,6 +26,7 @@ class UnitEncoder(dict):
         self.units = re.compile(pattern).findall
         self.runs = re.compile(runs).search
         self.encode = encode
+        self.bare: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> np.ndarray:
         """Ids of ``text`` as unsigned 32-bit integers."""
@@ -36,15 +38,23 @@ class UnitEncoder(dict):
         return np.frombuffer(ids, "<u4")
 
     def __missing__(self, word: str) -> bytes:
-        units = self.units(" " + word)
+        units = [" " + word] if word.isalpha() else self.units(" " + word)
         ids = self._ids(units[0]) if len(units) == 1 else self._by_units(units)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids
+        if len(self) < CACHED_WORDS:
+            self[word] = ids
         return ids
 
     def _ids(self, unit: str) -> bytes:
-        return np.array(self.encode(unit), "<u4").tobytes()
+        return array("I", self.encode(unit)).tobytes()
+
+    def _bare(self, unit: str) -> bytes:
+        """Ids of a unit that doesn't begin with a single space."""
+        ids = self.bare.get(unit)
+        if ids is None:
+            ids = self._ids(unit)
+            if len(self.bare) < CACHED_WORDS // 10:
+                self.bare[unit] = ids
+        return ids
 
     def _by_units(self, units: list[str]) -> bytes:
-        return b"".join(self[u[1:]] if u[0] == " " and u[1:2].strip() else self._ids(u) for u in units)
+        return b"".join([self[u[1:]] if u[0] == " " and u[1:2].strip() else self._bare(u) for u in units])
