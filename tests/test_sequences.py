@@ -76,9 +76,5 @@ def test_short_fold_gives_no_rows(spark):
 
 def test_month_wide_round_trip(spark):
     p = _panel(spark, entities=3, months=5).drop("Neighborhood_ID")
-    wide = sequences.month_wide(p, ["E0", "E1", "E2"])
-    assert len(wide.columns) == 1 + 30
-    back = sequences.stack_wide(wide)
-    assert sorted(back.collect()) == sorted(p.select(*back.columns).collect())
     maps = sequences.stack_wide_maps(sequences.month_wide_maps(p))
     assert sorted(maps.collect()) == sorted(p.select(*maps.columns).collect())

@@ -46,8 +46,7 @@ def test_grouped_weight_sums_match_direct_collection(spark):
     p = _panel(spark, entities=24)
     samples = forecast.training_samples(p, all_windows=True).cache()
     bias = target_means(samples, MULTISTEP.outputs)
-    base = dict(arch=MULTISTEP, epochs=3, batch_size=32, patience=10, seed=4, samples_per_partition=64,
-                max_partitions=6)
+    base = dict(arch=MULTISTEP, epochs=3, batch_size=32, patience=10, seed=4, samples_per_partition=64)
     direct = fit(samples, TrainConfig(**base), bias)
     grouped = fit(samples, TrainConfig(**base, reduce_fan_in=2), bias)
     for name in direct.params:
@@ -57,6 +56,14 @@ def test_grouped_weight_sums_match_direct_collection(spark):
         assert a["val_loss"] == pytest.approx(b["val_loss"], rel=1e-9)
 
 
+def test_weights_do_not_depend_on_how_the_samples_arrive(spark):
+    samples = forecast.training_samples(_panel(spark, entities=24), all_windows=True).cache()
+    config = TrainConfig(arch=MULTISTEP, epochs=2, seed=4, samples_per_partition=64)
+    few, many = (fit(s, config).params for s in (samples.coalesce(1), samples.repartition(7)))
+    for name in few:
+        assert np.array_equal(few[name], many[name])
+
+
 def test_next_step_training_runs_with_rmsprop(spark):
     rng = np.random.default_rng(0)
     rows = [(i, (rng.integers(0, 5, 12)).astype(float).tolist(), [float(rng.integers(0, 5))], i >= 160)

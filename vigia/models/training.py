@@ -5,9 +5,9 @@ target, validation flag) is hash-partitioned on the position and cached.
 Each epoch is one Spark job: every partition receives the broadcast weights
 and optimiser slots, scores its validation samples with the incoming
 weights, then runs mini-batch updates over its own training samples and
-returns its updated weights multiplied by its sample count.  Beyond
-``reduce_fan_in`` partitions these are first summed in groups on the
-executors, so the driver receives at most that many weight vectors.  The
+returns its updated weights multiplied by its sample count.  These are first
+summed in ``reduce_fan_in`` groups on the executors, so the driver receives at
+most that many weight vectors.  The
 driver divides the sum by the sample count (parameter averaging, as in
 Zinkevich et al. 2010 and McMahan et al. 2017) and decides on early stopping
 from the validation loss.  Only weights and metric totals reach the driver;
@@ -38,8 +38,7 @@ class TrainConfig:
     patience: int = 10
     seed: int = 0
     steps: int = 12
-    samples_per_partition: int = 256
-    max_partitions: int | None = None
+    samples_per_partition: int = 1024
     reduce_fan_in: int = 64
 
 
@@ -125,9 +124,9 @@ def _epoch_fn(bstate, config: TrainConfig, epoch: int, train: bool):
     return run
 
 
-def _partitions(n: int, config: TrainConfig, default: int) -> int:
-    cap = config.max_partitions or default
-    return max(1, min(cap, math.ceil(n / max(1, config.samples_per_partition))))
+def _partitions(n: int, config: TrainConfig) -> int:
+    """Partitions follow from the samples alone, so every cluster trains the same model."""
+    return max(1, math.ceil(n / max(1, config.samples_per_partition)))
 
 
 def fit(samples: DataFrame, config: TrainConfig, output_bias: np.ndarray | None = None) -> TrainResult:
@@ -142,7 +141,7 @@ def fit(samples: DataFrame, config: TrainConfig, output_bias: np.ndarray | None
     spark = samples.sparkSession
     sc = spark.sparkContext
     n = samples.count()
-    parts = _partitions(n, config, sc.defaultParallelism)
+    parts = _partitions(n, config)
     data = samples.repartition(parts, "position").cache()
     data.count()
     arch = config.arch
@@ -159,9 +158,8 @@ def fit(samples: DataFrame, config: TrainConfig, output_bias: np.ndarray | None
             train = epoch <= config.epochs
             bstate = sc.broadcast({"params": params, "slots": slots, "t": t})
             stats = data.mapInPandas(_epoch_fn(bstate, config, epoch, train), _STATS_SCHEMA)
-            if parts > config.reduce_fan_in:
-                stats = (stats.withColumn("_g", F.col("part") % F.lit(config.reduce_fan_in)).groupBy("_g")
-                         .applyInPandas(lambda pdf: _add_stats(pdf.drop(columns="_g")), _STATS_SCHEMA))
+            stats = (stats.withColumn("_g", F.col("part") % F.lit(config.reduce_fan_in)).groupBy("_g")
+                     .applyInPandas(lambda pdf: _add_stats(pdf.drop(columns="_g")), _STATS_SCHEMA))
             rows = sorted(stats.collect(), key=lambda r: r["part"])
             bstate.unpersist()
             val_elems = sum(r["val_elems"] for r in rows)

@@ -38,8 +38,8 @@ def period_bounds(df: DataFrame, period: str) -> DataFrame:
 def impute_mean(df: DataFrame, col: str) -> DataFrame:
     """Fills missing ``col`` with the unrounded mean of its present values.
 
-    The mean is a scalar subquery over the same plan, evaluated once; its
-    input shares the upstream shuffle with the main branch.
+    The mean is a scalar subquery that reads ``df`` a second time; pass a stored
+    frame where that is costly.
     """
     mean = df.agg(F.avg(col)).scalar()
     return df.withColumn(col, F.coalesce(F.col(col), mean))

@@ -20,6 +20,7 @@ from vigia.operators.filters import (
     null_above, repair_coordinates,
 )
 from vigia.operators.joins import bounded_broadcast, recode, unmapped_keys
+from vigia.session import Workspace
 from vigia.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, CLEANING_DROP, IGNORE, SAMPLING_DROP
 from vigia.sources.io import read_table
 from vigia.sources.tables import Tables
@@ -46,8 +47,13 @@ def recent(raw: DataFrame, drop: Sequence[str] = CLEANING_DROP, year_bound: int
 
 def repaired(raw: DataFrame, drop: Sequence[str] = CLEANING_DROP, year_bound: int = YEAR_BOUND,
              age_limit: int = AGE_LIMIT) -> DataFrame:
-    """Everything up to and including the coordinate repair."""
-    df = null_above(recent(raw, drop, year_bound), "edad", age_limit)
+    """Everything up to and including the coordinate repair.
+
+    The merged rows are written to the shared folder, from which both the age mean
+    and the rows themselves are read: the raw table is scanned and merged once.
+    """
+    merged = Workspace(raw.sparkSession).checkpoint(recent(raw, drop, year_bound))
+    df = null_above(merged, "edad", age_limit)
     df = impute_mean(df, "edad")
     df = keep_present(df, "sexo")
     df = fill_missing(df, ["latitud", "longitud"], 0.0)
@@ -76,9 +82,9 @@ def clean_incidents(raw: DataFrame, lookup: DataFrame, year_bound: int = YEAR_BO
 def stage_counts(raw: DataFrame, lookup: DataFrame, year_bound: int = YEAR_BOUND) -> DataFrame:
     """Rows and columns after each counted cleaning step.
 
-    Three aggregations cover the nine stages: one over the raw scan, one over
-    the merged rows and one over the recoded rows.  The age and coordinate
-    repairs change no counts, so the recoded count skips them.
+    One aggregation covers the raw rows.  The merged rows are counted once by
+    offence; that small table gives the later stages, weighted by how often the
+    lookup lists each offence.  The age and coordinate repairs change no counts.
     """
     n_raw = len(raw.columns)
     n_dedup = n_raw - len(CLEANING_DROP)
@@ -89,19 +95,15 @@ def stage_counts(raw: DataFrame, lookup: DataFrame, year_bound: int = YEAR_BOUND
         F.count_if(muni_null).alias("in_city"),
         F.count_if(muni_null & F.coalesce(person, F.lit(False))).alias("persons"),
     )
-    dedup = deduplicated(raw)
-    after = F.col("anio_hecho") > F.lit(year_bound)
-    second = dedup.agg(
-        F.count(F.lit(1)).alias("deduplicated"),
-        F.count_if(F.coalesce(after, F.lit(False))).alias("after_2018"),
-        F.count_if(F.coalesce(after & F.col("sexo").isNotNull(), F.lit(False))).alias("sex_present"),
-    )
-    kept = keep_present(keep_after(dedup, "anio_hecho", year_bound), "sexo").select("delito_texto")
-    rec = recode(kept, lookup, "delito_texto")
-    third = rec.agg(
-        F.count(F.lit(1)).alias("recoded"),
-        F.count_if(~F.col("new_cats").eqNullSafe(F.lit(IGNORE))).alias("not_ignored"),
-    )
+    after = F.coalesce(F.col("anio_hecho") > F.lit(year_bound), F.lit(False))
+    merged = Workspace(raw.sparkSession).checkpoint(deduplicated(raw).groupBy("delito_texto").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(after).alias("after"),
+        F.count_if(after & F.col("sexo").isNotNull()).alias("sexed")))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    second = merged.agg(total("rows").alias("deduplicated"), total("after").alias("after_2018"), total("sexed").alias("sex_present"))
+    third = recode(merged, lookup, "delito_texto").agg(
+        total("sexed").alias("recoded"),
+        total(F.when(~F.col("new_cats").eqNullSafe(F.lit(IGNORE)), F.col("sexed"))).alias("not_ignored"))
     stages = {
         "raw": (1, n_raw, first, "raw"), "in_city": (2, n_raw, first, "in_city"),
         "persons": (3, n_raw, first, "persons"), "deduplicated": (4, n_dedup, second, "deduplicated"),
@@ -173,8 +175,8 @@ def raw_value_frequencies(raw: DataFrame, columns: Sequence[str] = (
 # ---------------------------------------------------------------- jobs
 
 def write_clean(clean: DataFrame, path: str) -> DataFrame:
-    """Replaces the clean table, partitioned by year, and reads it back."""
-    clean.write.mode("overwrite").partitionBy("Year").parquet(path)
+    """Writes the clean table, partitioned by year, and reads it back."""
+    clean.write.partitionBy("Year").parquet(path)
     spark: SparkSession = clean.sparkSession
     return read_table(spark, path, CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
 
@@ -182,14 +184,14 @@ def write_clean(clean: DataFrame, path: str) -> DataFrame:
 def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean incidents plan over a data folder (not written)."""
     t = Tables(spark, tables_dir)
-    return clean_incidents(t.victim_reports(), t.offence_lookup())
+    return clean_incidents(t.victim_reports(after=YEAR_BOUND), t.offence_lookup())
 
 
 def run_clean_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleans the folder's victim reports and replaces the clean table."""
+    """Cleans the folder's victim reports and writes them as a new clean table."""
     t = Tables(spark, tables_dir)
-    clean = clean_incidents(t.victim_reports(), t.offence_lookup())
-    return write_clean(clean, t.workspace.path("clean_incidents"))
+    clean = clean_incidents(t.victim_reports(after=YEAR_BOUND), t.offence_lookup())
+    return write_clean(clean, t.workspace.fresh("clean_incidents"))
 
 
 def run_cleaning_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,7 +213,7 @@ def run_lookup_spacing_variants(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_imputed_age(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return imputed_age(Tables(spark, tables_dir).victim_reports())
+    return imputed_age(Tables(spark, tables_dir).victim_reports(after=YEAR_BOUND))
 
 
 def run_raw_value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def run_sample_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_export_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the clean incidents as a headed CSV and reads them back typed."""
     t = Tables(spark, tables_dir)
-    path = t.workspace.path("clean_incidents_csv")
+    path = t.workspace.fresh("clean_incidents_csv")
     write_csv(clean_table(spark, tables_dir), path)
     return read_csv(spark, path, CLEAN_SCHEMA)
 
@@ -92,7 +92,7 @@ def run_export_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_publish_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replaces the published map point table (never appends)."""
     t = Tables(spark, tables_dir)
-    path = t.workspace.path("map_points")
+    path = t.workspace.fresh("map_points")
     map_points_from_clean(clean_table(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return read_table(spark, path, POINT_SCHEMA)
 

@@ -17,15 +17,16 @@ from vigia.models.scoring import error_sums, params_from_rows, score, step_rows
 from vigia.models.training import TrainConfig, TrainResult, fit, target_means
 from vigia.operators.joins import bounded_broadcast
 from vigia.operators.ordering import rank_by
-from vigia.plans.panel import stored_panel
-from vigia.plans.registry import latest_model, register_model
+from vigia.plans.panel import current_panel
+from vigia.plans.registry import latest_model, register_model, seed_table
 from vigia.plans.sequences import (
     INPUT_LENGTH, OUTPUT_LENGTH, RATIO, VALIDATION_FRACTION, Split, area_series, axis_labels, cut_windows,
     default_area, entity_matrices, next_step_windows, panel_months, panel_windows, with_month_index,
     with_positions,
 )
 from vigia.schemas import CATEGORIES, CATEGORY_COLUMNS, MODEL_SCHEMA
-from vigia.sources.io import read_table, write_json_lines, write_table
+from vigia.session import Workspace
+from vigia.sources.io import parquet_exists, read_table, write_json_lines, write_table
 from vigia.sources.tables import Tables
 
 FORECAST_KEYS = ("Neighborhood", "year_month")
@@ -192,30 +193,35 @@ def save_test_fold(spark: SparkSession, tables_dir: str, panel: DataFrame) -> Da
     """Writes the test fold and the axis labels for the scoring job; returns
     the saved fold read back."""
     ws = _workspace(spark, tables_dir)
-    path = ws.path("forecaster/test_fold")
-    test_fold(panel).write.mode("overwrite").parquet(path)
+    folder = ws.fresh("forecaster/test_fold")
+    path = f"{folder}/panel"
+    test_fold(panel).write.parquet(path)
     write_json_lines(axis_labels(panel.select("Neighborhood", "Neighborhood_ID").distinct()),
-                     ws.path("forecaster/axis_labels"))
+                     f"{folder}/axis_labels")
     return read_table(spark, path)
 
 
+def fit_forecaster(panel: DataFrame, all_windows: bool = False, epochs: int = 200, seed: int = 0) -> TrainResult:
+    """Fits the shared model on the panel's training fold and stores nothing."""
+    samples = Workspace(panel.sparkSession).checkpoint(training_samples(panel, all_windows))
+    config = TrainConfig(arch=MULTISTEP, optimizer="adam", epochs=epochs, batch_size=32, patience=10, seed=seed)
+    return fit(samples, config, output_bias=target_means(samples, MULTISTEP.outputs))
+
+
 def train_forecaster(spark: SparkSession, tables_dir: str, all_windows: bool = False,
                      epochs: int = 200, seed: int = 0) -> tuple[DataFrame, TrainResult]:
-    """Fits the shared model on the training fold, saves the test fold and
-    labels, stores the new version and the per-epoch history."""
-    ws = _workspace(spark, tables_dir)
-    panel = stored_panel(spark, tables_dir)
+    """Fits the shared model, saves the test fold and labels, and appends the model
+    to the model table as a new version, saved at the first free second."""
+    panel = current_panel(spark, tables_dir)
     save_test_fold(spark, tables_dir, panel)
-    name = "all_windows" if all_windows else "last_windows"
-    samples_path = ws.path(f"forecaster/{name}/samples")
-    training_samples(panel, all_windows).write.mode("overwrite").parquet(samples_path)
-    samples = read_table(spark, samples_path)
-    config = TrainConfig(arch=MULTISTEP, optimizer="adam", epochs=epochs, batch_size=32, patience=10, seed=seed)
-    result = fit(samples, config, output_bias=target_means(samples, MULTISTEP.outputs))
-    history = history_frame(spark, result)
-    history.write.mode("overwrite").parquet(ws.path(f"forecaster/{name}/history"))
+    result = fit_forecaster(panel, all_windows, epochs, seed)
+    table = _workspace(spark, tables_dir).path("forecaster/models")
     saved_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    table = ws.path("forecaster/models")
+    used = set()
+    if parquet_exists(spark, table):
+        used = {r[0] for r in read_table(spark, table, MODEL_SCHEMA).select("version").distinct().collect()}
+    while saved_at.strftime("%Y%m%d-%H%M%S") in used:
+        saved_at += dt.timedelta(seconds=1)
     register_model(spark, table, result.params, saved_at)
     version = saved_at.strftime("%Y%m%d-%H%M%S")
     return read_table(spark, table, MODEL_SCHEMA).where(F.col("version") == F.lit(version)), result
@@ -239,13 +245,12 @@ def run_train_forecaster_all_windows(spark: SparkSession, tables_dir: str) -> Da
 
 
 def run_training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    train_forecaster(spark, tables_dir)
-    return read_table(spark, _workspace(spark, tables_dir).path("forecaster/last_windows/history"))
+    return history_frame(spark, fit_forecaster(current_panel(spark, tables_dir)))
 
 
 def _scoring_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict]:
     """Saved test fold and the newest stored model's weights."""
-    panel = stored_panel(spark, tables_dir)
+    panel = current_panel(spark, tables_dir)
     fold = save_test_fold(spark, tables_dir, panel)
     return fold, newest_params(Tables(spark, tables_dir).model_versions())
 
@@ -280,21 +285,42 @@ def run_forecast_error_by_category(spark: SparkSession, tables_dir: str) -> Data
 
 
 def run_forecast_next_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    panel = stored_panel(spark, tables_dir)
+    panel = current_panel(spark, tables_dir)
     return next_year(panel, newest_params(Tables(spark, tables_dir).model_versions()))
 
 
-def published_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores the newest model on the saved test fold and replaces the
-    published forecast table; returns the table read back."""
+def current_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest model's rounded forecast, for jobs that only read it."""
     fold, params = _scoring_inputs(spark, tables_dir)
-    path = _workspace(spark, tables_dir).path("published_forecast")
-    write_table(round_forecast(score_windows(fold_last_windows(fold), params)), path, truncate=True)
-    return read_table(spark, path)
+    return _workspace(spark, tables_dir).checkpoint(round_forecast(score_windows(fold_last_windows(fold), params)))
 
 
 def run_publish_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return published_forecast(spark, tables_dir)
+    """Writes the newest model's forecast as a new published table."""
+    path = _workspace(spark, tables_dir).fresh("published_forecast")
+    write_table(current_forecast(spark, tables_dir), path, truncate=True)
+    return read_table(spark, path)
+
+
+def train_and_publish(spark: SparkSession, tables_dir: str, epochs: int = 200) -> DataFrame:
+    """Trains on the current panel, appends the model to the stored versions, and
+    publishes the forecast of the newest version in that table, which it names."""
+    ws, panel = _workspace(spark, tables_dir), current_panel(spark, tables_dir)
+    fold = save_test_fold(spark, tables_dir, panel)
+    table = ws.fresh("trained_models")
+    seed_table(spark, table, Tables(spark, tables_dir).model_versions())
+    register_model(spark, table, fit_forecaster(panel, epochs=epochs).params,
+                   dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
+    models = read_table(spark, table, MODEL_SCHEMA)
+    forecast = round_forecast(score_windows(fold_last_windows(fold), newest_params(models)))
+    version = latest_model(models).select("version").first()[0]
+    path = ws.fresh("published_forecast")
+    write_table(forecast.withColumn("version", F.lit(version)), path, truncate=True)
+    return read_table(spark, path)
+
+
+def run_train_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return train_and_publish(spark, tables_dir)
 
 
 def default_request(forecast: DataFrame) -> tuple[str | None, list[str]]:
@@ -304,21 +330,21 @@ def default_request(forecast: DataFrame) -> tuple[str | None, list[str]]:
 
 
 def run_forecast_for_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
-    forecast = published_forecast(spark, tables_dir)
+    forecast = current_forecast(spark, tables_dir)
     name, cats = default_request(forecast)
     return forecast_for_neighbourhood(forecast, name, cats)
 
 
 def run_forecast_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    forecast = published_forecast(spark, tables_dir)
+    forecast = current_forecast(spark, tables_dir)
     return answer_requests(Tables(spark, tables_dir).forecast_requests(), forecast)
 
 
 def run_write_forecast_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the published forecast to a warehouse table with truncate, then
     appends it once more: every forecast row ends up twice."""
-    forecast = published_forecast(spark, tables_dir)
-    path = _workspace(spark, tables_dir).path("warehouse/forecast")
+    forecast = current_forecast(spark, tables_dir)
+    path = _workspace(spark, tables_dir).fresh("warehouse/forecast")
     write_table(forecast, path, truncate=True)
     write_table(forecast, path, truncate=False)
     return read_table(spark, path)
@@ -334,9 +360,7 @@ def fit_next_step(spark: SparkSession, tables_dir: str, epochs: int = 75, seed:
     borough, category = default_area(raw)
     windows = next_step_windows(area_series(raw, borough, category))
     ws = t.workspace
-    path = ws.path("next_step/windows")
-    windows.write.mode("overwrite").parquet(path)
-    windows = read_table(spark, path)
+    windows = ws.checkpoint(windows)
     train = windows.where(F.col("fold") == "train")
     n = train.count()
     cut = math.floor(n * (1.0 - VALIDATION_FRACTION))
@@ -349,8 +373,9 @@ def fit_next_step(spark: SparkSession, tables_dir: str, epochs: int = 75, seed:
     scored = error_sums(score(test, result.params, NEXT_STEP, ["colonia_datos", "y"]))
     metrics = scored.agg((F.sum("se") / F.sum("elems")).alias("mse"), (F.sum("ae") / F.sum("elems")).alias("mae"),
                          F.count(F.lit(1)).alias("samples"))
-    metrics.write.mode("overwrite").parquet(ws.path("next_step/test_error"))
-    history_frame(spark, result).write.mode("overwrite").parquet(ws.path("next_step/history"))
+    folder = ws.fresh("next_step")
+    metrics.write.parquet(f"{folder}/test_error")
+    history_frame(spark, result).write.parquet(f"{folder}/history")
     return result
 
 

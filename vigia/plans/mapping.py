@@ -22,6 +22,7 @@ from vigia.plans.cleaning import sampling_rows
 from vigia.schemas import ALL, DEFAULT_CENTER, FACETS, NUMERIC_FACETS
 from vigia.operators.joins import bounded_broadcast
 from vigia.sources.io import query_table, read_table
+from vigia.plans.explore import run_publish_map_points
 from vigia.sources.tables import Tables, most_frequent_value
 
 # Largest selection cube broadcast to every task, in rows.
@@ -198,12 +199,27 @@ def run_sampled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampled_points(Tables(spark, tables_dir).victim_reports(), "asalto")
 
 
+def publish_and_query_map(spark: SparkSession, tables_dir: str, selection: Mapping[str, object] | None = None,
+                          name: str = "published_map_points") -> DataFrame:
+    """Publishes the map's point table from the raw reports under ``name`` and answers
+    a selection from it: by default one crime in the busiest neighbourhood in 2021."""
+    run_publish_map_points(spark, tables_dir).createOrReplaceTempView(name)
+    points = spark.table(name)
+    selection = selection or {"year_column": 2021, "alcaldia_colonia": most_frequent_value(points, "alcaldia_colonia"),
+                              "Categoria": "robbery without violence"}
+    return selected_points(points, selection).select("latitud", "longitud")
+
+
+def run_publish_and_query_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_and_query_map(spark, tables_dir)
+
+
 def stored_cube(spark: SparkSession, tables_dir: str, name: str = "selection_cube") -> DataFrame:
-    """Builds the facet cube of a folder's point table, replaces it in the
+    """Builds the facet cube of a folder's point table, writes it to the
     workspace and returns it read back."""
     t = Tables(spark, tables_dir)
-    path = t.workspace.path(name)
-    facet_cube(t.map_points()).write.mode("overwrite").parquet(path)
+    path = t.workspace.fresh(name)
+    facet_cube(t.map_points()).write.parquet(path)
     return read_table(spark, path)
 
 

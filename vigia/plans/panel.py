@@ -147,30 +147,33 @@ def panel_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataF
 
 
 def write_panel(panel: DataFrame, ids: DataFrame, path: str) -> DataFrame:
-    """Replaces the panel table and writes the id dictionary beside it as JSON lines."""
+    """Writes the panel table and the id dictionary beside it as JSON lines."""
     spark = panel.sparkSession
-    panel.write.mode("overwrite").parquet(f"{path}/panel")
+    panel.write.parquet(f"{path}/panel")
     written = read_table(spark, f"{path}/panel")
-    write_json_lines(written.select("Neighborhood", "Neighborhood_ID").distinct(), f"{path}/neighbourhood_ids")
+    write_json_lines(ids, f"{path}/neighbourhood_ids")
     return written
 
 
-def stored_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Builds and replaces the panel of a folder; returns the written table."""
-    t = Tables(spark, tables_dir)
-    panel, ids = panel_tables(spark, tables_dir)
-    return write_panel(panel, ids, t.workspace.path("monthly_panel"))
+def current_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The panel of a folder for jobs that read it several times; publishes nothing."""
+    return Tables(spark, tables_dir).workspace.checkpoint(panel_tables(spark, tables_dir)[0])
+
+
+def published_panel(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    """Builds the panel of a folder and writes it with its id dictionary; returns
+    the written table and its folder."""
+    path = Tables(spark, tables_dir).workspace.fresh("monthly_panel")
+    return write_panel(*panel_tables(spark, tables_dir), path), path
 
 
 def run_monthly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stored_panel(spark, tables_dir)
+    return published_panel(spark, tables_dir)[0]
 
 
 def run_neighbourhood_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    stored_panel(spark, tables_dir)
-    return spark.read.schema("Neighborhood string, Neighborhood_ID bigint").json(
-        t.workspace.path("monthly_panel") + "/neighbourhood_ids")
+    path = published_panel(spark, tables_dir)[1]
+    return spark.read.schema("Neighborhood string, Neighborhood_ID bigint").json(f"{path}/neighbourhood_ids")
 
 
 def run_sparse_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions.columns import month_number, month_range, month_start, months_between_starts
 from vigia.operators.ordering import number_rows
-from vigia.plans.panel import MONTHLY_PANEL_SQL, NEIGHBOURHOOD_IDS_SQL, stored_panel
+from vigia.plans.panel import MONTHLY_PANEL_SQL, NEIGHBOURHOOD_IDS_SQL, current_panel
 from vigia.schemas import CATEGORIES, CATEGORY_COLUMNS, SPANISH_MONTHS
 from vigia.session import Workspace
 from vigia.sources.io import read_table, write_json_lines
@@ -196,24 +196,6 @@ def axis_labels(ids: DataFrame) -> DataFrame:
     return cats.unionByName(ents)
 
 
-WIDE_COLUMN_LIMIT = 4096
-
-
-def wide_column(category_col: str, entity: str) -> str:
-    """Name of a (category, neighbourhood) column in the month-wide layout."""
-    return f"{category_col}:{entity}"
-
-
-def month_wide(panel: DataFrame, entities: Sequence[str], measures: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """One row per month and a column per (category, neighbourhood) pair, for a
-    bounded entity list (at most ``WIDE_COLUMN_LIMIT`` columns)."""
-    if len(entities) * len(measures) > WIDE_COLUMN_LIMIT:
-        raise ValueError("too many (category, neighbourhood) columns; use month_wide_maps")
-    cells = month_wide_maps(panel.where(F.col("Neighborhood").isin(list(entities))), measures)
-    cols = [F.element_at(F.col(m), F.lit(e)).alias(wide_column(m, e)) for e in entities for m in measures]
-    return cells.select("year_month", *cols)
-
-
 def month_wide_maps(panel: DataFrame, measures: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """One row per month; each category column maps neighbourhood -> count.
 
@@ -224,21 +206,6 @@ def month_wide_maps(panel: DataFrame, measures: Sequence[str] = CATEGORY_COLUMNS
     return panel.groupBy("year_month").agg(*aggs)
 
 
-def stack_wide(wide: DataFrame, measures: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """Moves neighbourhoods from ``category:neighbourhood`` columns back into rows."""
-    entities: list[str] = []
-    for c in wide.columns:
-        if c != "year_month":
-            ent = c.split(":", 1)[1]
-            if not entities or entities[-1] != ent:
-                entities.append(ent)
-    rows = F.array(*[
-        F.struct(F.lit(e).alias("Neighborhood"), *[F.col(f"`{wide_column(m, e)}`").cast("long").alias(m) for m in measures])
-        for e in entities
-    ])
-    return wide.select("year_month", F.inline(rows)).select("Neighborhood", "year_month", *measures)
-
-
 def stack_wide_maps(wide: DataFrame, measures: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Inverse of ``month_wide_maps``: one row per (neighbourhood, month).
 
@@ -329,20 +296,20 @@ def next_step_windows(series: DataFrame, ratio: float = RATIO, input_length: int
 # ---------------------------------------------------------------- jobs
 
 def _panel_and_ids(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    p = stored_panel(spark, tables_dir)
+    p = current_panel(spark, tables_dir)
     return p, p.select("Neighborhood", "Neighborhood_ID").distinct()
 
 
 def run_temporal_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return temporal_split(stored_panel(spark, tables_dir))
+    return temporal_split(current_panel(spark, tables_dir))
 
 
 def run_training_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return panel_windows(stored_panel(spark, tables_dir)).drop("w")
+    return panel_windows(current_panel(spark, tables_dir)).drop("w")
 
 
 def run_last_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return panel_windows(stored_panel(spark, tables_dir), last_only=True).drop("w")
+    return panel_windows(current_panel(spark, tables_dir), last_only=True).drop("w")
 
 
 def run_validation_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,27 +322,27 @@ def run_axis_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the labels beside the saved test fold and returns them."""
     t = Tables(spark, tables_dir)
     _, ids = _panel_and_ids(spark, tables_dir)
-    path = t.workspace.path("forecaster/axis_labels")
+    path = t.workspace.fresh("forecaster/axis_labels")
     write_json_lines(axis_labels(ids), path)
     return spark.read.schema("axis string, position int, label string").json(path)
 
 
 def run_category_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return category_series(stored_panel(spark, tables_dir))
+    return category_series(current_panel(spark, tables_dir))
 
 
 def run_neighbourhood_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neighbourhood_matrices(stored_panel(spark, tables_dir))
+    return neighbourhood_matrices(current_panel(spark, tables_dir))
 
 
 def run_month_by_neighbourhood_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return month_wide_maps(stored_panel(spark, tables_dir).drop("Neighborhood_ID"))
+    return month_wide_maps(current_panel(spark, tables_dir).drop("Neighborhood_ID"))
 
 
 def run_stack_neighbourhoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the month-wide layout, then stacks it back into rows."""
     t = Tables(spark, tables_dir)
-    path = t.workspace.path("month_wide")
+    path = t.workspace.fresh("month_wide")
     run_month_by_neighbourhood_wide(spark, tables_dir).write.mode("overwrite").parquet(path)
     return stack_wide_maps(read_table(spark, path))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,11 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def fresh(self, name: str) -> str:
+        """A folder of its own for one run's output, so results that earlier runs
+        returned stay readable."""
+        return f"{self.root}/{name}/{uuid.uuid4().hex}"
+
     def checkpoint(self, df: DataFrame) -> DataFrame:
         """Cuts lineage by a reliable checkpoint in the shared folder."""
         sc = self.spark.sparkContext

@@ -33,12 +33,19 @@ def conform(df: DataFrame, schema: T.StructType, what: str = "table") -> DataFra
     return df.select(*cols)
 
 
-def read_victim_reports(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Raw victim reports with the declared 22-column schema."""
+def read_victim_reports(spark: SparkSession, path: str, fmt: str = "parquet",
+                        after: int | None = None) -> DataFrame:
+    """Raw victim reports with the declared 22-column schema.
+
+    ``after`` skips event years up to that one while scanning.  NaN years pass, as
+    they are only told from numbers later.
+    """
     if fmt == "csv":
         df = read_csv(spark, path, RAW_SCHEMA)
     else:
         df = spark.read.format(fmt).load(path)
+    if after is not None:
+        df = df.where(F.col("anio_hecho") > F.lit(float(after)))
     return conform(df, RAW_SCHEMA, "victim reports")
 
 
@@ -64,6 +71,7 @@ _CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "encoding": "UTF-8",
+    "multiLine": "true",  # text may hold line breaks
 }
 
 

@@ -28,8 +28,8 @@ class Tables:
     def path(self, name: str) -> str:
         return table_path(self.dir, name)
 
-    def victim_reports(self) -> DataFrame:
-        return read_victim_reports(self.spark, self.path("victim_reports"))
+    def victim_reports(self, after: int | None = None) -> DataFrame:
+        return read_victim_reports(self.spark, self.path("victim_reports"), after=after)
 
     def offence_lookup(self) -> DataFrame:
         return read_lookup(self.spark, self.path("offence_lookup"))

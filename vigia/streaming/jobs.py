@@ -17,7 +17,7 @@ from vigia.functions.columns import compound_key
 from vigia.operators.filters import drop_columns, exclude_value, keep_after, keep_present
 from vigia.operators.joins import bounded_broadcast, recode
 from vigia.plans.cleaning import YEAR_BOUND, city_persons
-from vigia.plans.forecast import answer_requests, published_forecast
+from vigia.plans.forecast import answer_requests, current_forecast
 from vigia.plans.mapping import CUBE_BROADCAST_ROWS, answer_selections, stored_cube
 from vigia.plans.panel import counted_rows
 from vigia.schemas import CLEANING_DROP, IGNORE, RAW_SCHEMA
@@ -44,14 +44,14 @@ def monthly_count_updates(raw: DataFrame, lookup: DataFrame) -> DataFrame:
 
     Repeated rows are removed over the dropped-column projection by a
     stateful deduplication, so copies arriving in different micro-batches
-    still count once; the age repair does not bear on counts and is skipped.
+    still count once; rows that later steps drop never enter its state.  The age repair does not bear on counts and is skipped.
     The reports carry no arrival time to bound that state by a watermark,
     so it holds one key per distinct report: on a cluster, run the stream
     with the RocksDB state store, which keeps it on local disk and in the
     checkpoint rather than in executor memory.
     """
-    rows = drop_columns(city_persons(raw), CLEANING_DROP).dropDuplicates()
-    rows = keep_present(keep_after(rows, "anio_hecho", YEAR_BOUND), "sexo")
+    wanted = keep_present(keep_after(city_persons(raw), "anio_hecho", YEAR_BOUND), "sexo")
+    rows = drop_columns(wanted, CLEANING_DROP).dropDuplicates()
     rows = exclude_value(recode(rows, lookup, "delito_texto"), "new_cats", IGNORE)
     clean = rows.select(F.col("fecha_hecho").alias("Date"), F.col("new_cats").alias("Category"),
                         compound_key("alcaldia_hechos", "colonia_datos").alias("Neighborhood"))
@@ -109,7 +109,7 @@ def run_stream_selection_point_counts(spark: SparkSession, tables_dir: str) -> D
 def run_stream_forecast_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers streamed forecast requests from the published forecast table."""
     t = Tables(spark, tables_dir)
-    forecast = published_forecast(spark, tables_dir)
+    forecast = current_forecast(spark, tables_dir)
     requests = table_stream(spark, tables_dir, "forecast_requests", t.forecast_requests().schema)
     return run_answer_stream(answer_requests(requests, forecast), t.workspace,
                              "forecast_requests")
