@@ -45,8 +45,8 @@ def test_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
 def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> tuple[DataFrame, DataFrame]:
     """Where test windows occur in ``docs.text``.
 
-    Returns ``(texts, hits)``.  ``texts`` has the columns of ``docs`` other than
-    the text, plus ``text_key`` (a digest) and ``n_words``.  ``hits`` has one row
+    Returns ``(texts, hits)``.  ``texts`` has ``doc_id``, ``text_key`` (a digest of the
+    text) and ``n_words``.  ``hits`` has one row
     for each occurrence in a distinct text: ``text_key``, ``at`` (first word,
     from 0), ``width`` and ``items``.
 
@@ -57,7 +57,7 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> tu
 
     Equal texts are scanned once.  NULL and empty texts or items hit nothing.
     """
-    work = Workspace(docs.sparkSession)
+    work, docs = Workspace(docs.sparkSession), docs.select("doc_id", "text")
     windows = work.checkpoint(test_windows(benchmark, window))
     widths = sorted(r[0] for r in windows.select("width").distinct().collect())
     seed = min([SEED_WORDS, *widths])
@@ -95,7 +95,7 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> tu
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Adds to each row of ``docs`` (without its text) ``n_words``, ``n_hit``
+    """For each row of ``docs``: ``doc_id``, ``n_words``, ``n_hit``
     (words inside any occurrence), ``n_items`` and ``items_sha256`` (ids of the
     items found, sorted as strings and comma-joined) and ``contaminated``.
 
@@ -131,12 +131,13 @@ def remove_test_passages(docs: DataFrame, benchmark: DataFrame, window: int = WI
     marked = _hit_words(hits).groupBy("text_key").agg(F.collect_set("word").alias("_cut"))
     pieces = F.regexp_extract_all("text", F.lit(f"(?:^[{NOT_WORD}]*)?[^{NOT_WORD}]+[{NOT_WORD}]*"), F.lit(0))
     kept = F.filter(pieces, lambda piece, i: ~F.array_contains(F.col("_cut"), i))
-    return (docs.withColumn("text_key", F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary")))
+    key = F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
+    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join("_kept", ""))
+    return (docs.select(F.struct("*").alias("_row"), "text", key.alias("text_key"))
             .join(bounded_broadcast(marked), "text_key", "left")
             .withColumn("_kept", F.when(F.col("_cut").isNotNull(), kept))
             .where(F.col("_cut").isNull() | (F.size("_kept") > 0))
-            .withColumn("text", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join("_kept", "")))
-            .select(*docs.columns))
+            .select(*[text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns]))
 
 
 def run_benchmark_contamination(spark, tables_dir: str) -> DataFrame:

@@ -42,13 +42,14 @@ def shard_by_size(records: DataFrame, shards: int, key: str, size: str, tie: str
     unless they overfill a range.
 
     NULL keys form one key, NULL or non-positive sizes count as one byte, and
-    rows equal in key and tie keep separate slots.  An empty table gives an
+    rows equal in key and tie keep separate slots.  Columns named ``shard`` or
+    ``slot`` are replaced.  An empty table gives an
     empty table.  Only splitters and per-range totals reach the driver.
     """
-    keyed = (records
-             .withColumn("_key", F.xxhash64(F.col(key)).cast("double"))
-             .withColumn("_tie", F.xxhash64(F.lit(seed + 1), F.col(tie)))
-             .withColumn("_size", F.greatest(F.coalesce(F.col(size).cast("long"), F.lit(1)), F.lit(1))))
+    keyed = records.select(
+        F.struct("*").alias("_row"), F.xxhash64(F.col(key)).cast("double").alias("_key"),
+        F.xxhash64(F.lit(seed + 1), F.col(tie)).alias("_tie"),
+        F.greatest(F.coalesce(F.col(size).cast("long"), F.lit(1)), F.lit(1)).alias("_size"))
     total, rows = keyed.agg(F.sum("_size"), F.count(F.lit(1))).first()
     cells = max(shards * CELLS_PER_SHARD, math.ceil(rows / ROWS_PER_CELL))
     cuts = _splitters(keyed, cells, seed) if rows else []
@@ -68,11 +69,11 @@ def shard_by_size(records: DataFrame, shards: int, key: str, size: str, tie: str
     earlier = Window.partitionBy("shard").orderBy(*cell).rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.select(*cell, "shard", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_first"))
 
-    inside = Window.partitionBy(*cell).orderBy("_key", "_tie", F.col(tie))
+    inside = Window.partitionBy(*cell).orderBy("_key", "_tie", F.col("_row")[tie])
     return (celled.withColumn("_rank", F.row_number().over(inside) - 1)
             .join(F.broadcast(placed), cell)
-            .withColumn("slot", (F.col("_first") + F.col("_rank")).cast("long"))
-            .drop("_key", "_tie", "_size", "_range", "_parts", "_part", "_rank", "_first"))
+            .select(*[F.col("_row")[c].alias(c) for c in records.columns if c not in ("shard", "slot")],
+                    "shard", (F.col("_first") + F.col("_rank")).cast("long").alias("slot")))
 
 
 def run_document_shards(spark, tables_dir: str, shards: int = 40) -> DataFrame:
