@@ -10,7 +10,6 @@ single records can be read in any order.
 
 from __future__ import annotations
 
-import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -28,9 +27,8 @@ from vigia.session import Workspace, table_path
 
 # Words, final commas and stops, and white space; the tokenizer's own pattern cuts there too.
 UNITS = r" ?\S*[^\W\d_](?=[.,](?:\s|\Z))|[.,](?=\s|\Z)| ?\S+|\s+(?!\S)|\s+"
-RUNS = r"\s |\s\Z| \s"
 # White space to Python but not to the tokenizer.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+SEPARATORS = "[\x1c-\x1f]"
 NO_ID = -(1 << 63)
 _STEP = 256
 
@@ -101,8 +99,7 @@ def text_encoder(tokenizer) -> Callable[[str], np.ndarray]:
             return [t.id for t in tokenizer.model.tokenize(written)]
         return tokenizer.encode(u, add_special_tokens=False).ids
 
-    cached = UnitEncoder(UNITS, RUNS, unit)
-    return lambda text: np.array(unit(text), "<u4") if SEPARATORS.search(text) else cached(text)
+    return UnitEncoder(UNITS, unit, SEPARATORS, marks=",.")
 
 
 def _writer(folder: str, tokenizer_file: str, end_id: int):

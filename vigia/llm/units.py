@@ -11,36 +11,56 @@ import numpy as np
 CACHED_WORDS = 1_000_000
 
 
+class OddSpacing(Exception):
+    """A text can't be cut at its single spaces."""
+
+
 class UnitEncoder(dict):
     """Encodes texts whose tokens never cross the cuts made by ``pattern``.
 
     Maps a word to the ids of a space and that word.  ``encode`` turns one unit
-    into ids; every character must fall into some unit.  ``runs`` finds white space
-    that makes cutting at single spaces unsafe; such texts are cut by the pattern
-    alone.  Once the cache is full it takes no more words, so memory is bounded
-    whatever the vocabulary; frequent words are in it by then.
+    into ids; every character must fall into some unit.  A text is cut at its
+    spaces if each stands between two other characters, else by the pattern.  Texts
+    with a match of ``whole`` are not cut at all.  ``marks`` are characters that are
+    tokens of their own after a word's last letter.  Once the cache is full it takes
+    no more words, so memory is bounded; frequent words are in it by then.
     """
 
-    def __init__(self, pattern: str, runs: str, encode: Callable[[str], Sequence[int]]):
+    def __init__(self, pattern: str, encode: Callable[[str], Sequence[int]], whole: str = r"(?!)", marks: str = ""):
         super().__init__()
         self.units = re.compile(pattern).findall
-        self.runs = re.compile(runs).search
-        self.encode = encode
+        self.whole = re.compile(whole).search
+        self.encode, self.marks = encode, marks
         self.bare: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> np.ndarray:
         """Ids of ``text`` as unsigned 32-bit integers."""
-        if self.runs(text):
-            ids = self._by_units(self.units(text))
-        else:
-            first, *words = text.split(" ")
+        first, *words = text.split(" ")
+        try:
+            if first and not self._plain(first):
+                raise OddSpacing
             ids = self._by_units(self.units(first)) + b"".join(map(self.__getitem__, words))
+        except OddSpacing:
+            ids = self._ids(text) if self.whole(text) else self._by_units(self.units(text))
         return np.frombuffer(ids, "<u4")
 
     def __missing__(self, word: str) -> bytes:
-        units = [" " + word] if word.isalpha() else self.units(" " + word)
-        ids = self._ids(units[0]) if len(units) == 1 else self._by_units(units)
-        if len(self) < CACHED_WORDS:
+        if not self._plain(word):  # never cached, so always noticed here
+            raise OddSpacing
+        return self._learn(word)
+
+    def _plain(self, word: str) -> bool:
+        return word.isalpha() or bool(word) and not (word[0].isspace() or word[-1].isspace() or self.whole(word))
+
+    def _learn(self, word: str) -> bytes:
+        if word.isalpha():
+            ids = self._ids(" " + word)
+        elif word[-1:] in self.marks and word[:-1].isalpha():
+            ids = (self.get(word[:-1]) or self._learn(word[:-1])) + self._bare(word[-1])
+        else:
+            units = self.units(" " + word)
+            ids = self._ids(units[0]) if len(units) == 1 else self._by_units(units)
+        if len(self) < CACHED_WORDS and self._plain(word):
             self[word] = ids
         return ids
 
@@ -57,4 +77,4 @@ class UnitEncoder(dict):
         return ids
 
     def _by_units(self, units: list[str]) -> bytes:
-        return b"".join([self[u[1:]] if u[0] == " " and u[1:2].strip() else self._bare(u) for u in units])
+        return b"".join([(self.get(u[1:]) or self._learn(u[1:])) if u[0] == " " and u[1:2].strip() else self._bare(u) for u in units])
