@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigia.session import Workspace
 
+ROWS_PER_TASK = 50_000
+
+
+def tasks_for(rows: int) -> int:
+    """How many tasks a table of ``rows`` short rows is worth.  Coalescing small tables
+    to it keeps the many shuffles of an iterative job from writing mostly tiny files."""
+    return max(16, math.ceil(rows / ROWS_PER_TASK))
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (smallest node reachable) for every linked node.
@@ -21,13 +31,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     work = Workspace(links.sparkSession)
     edges = _oriented(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
     edges, before = work.checkpoint(edges), None
+    tasks = tasks_for(edges.count())
+    edges = edges.coalesce(tasks)
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        edges = _oriented(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
+        edges = _oriented(both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                          .coalesce(tasks)).coalesce(tasks)
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
         smaller = edges.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = work.checkpoint(_oriented(smaller.unionByName(least.select("u", F.col("m").alias("v")))))
+        edges = smaller.unionByName(least.select("u", F.col("m").alias("v"))).coalesce(tasks)
+        edges = work.checkpoint(_oriented(edges).coalesce(tasks))
         now = edges.agg(F.count(F.lit(1)), F.sum(F.hash("u", "v").cast("long")), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == before:
             break

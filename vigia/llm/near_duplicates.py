@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.llm.components import connected_components
+from vigia.llm.components import connected_components, tasks_for
 from vigia.llm.words import Words, blocks, mix
 from vigia.operators.joins import bounded_broadcast
 from vigia.session import Workspace, table_path
@@ -125,55 +125,57 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     docs = docs.select("doc_id", "text")
     sketches = work.checkpoint(docs.mapInArrow(
         _sketcher(width), "doc_id long, n_shingles long, set_a long, set_b long, minima array<int>"))
+    tasks = tasks_for(TREES * sketches.count())
+    store = lambda df: work.checkpoint(df.coalesce(tasks))
     same = ["n_shingles", "set_a", "set_b"]
     firsts = (sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
               .agg(F.min("doc_id").alias("id")))
-    firsts = work.checkpoint(firsts)
-    sets = work.checkpoint(sketches.join(firsts.withColumnRenamed("id", "doc_id"), [*same, "doc_id"], "left_semi")
+    firsts = store(firsts)
+    sets = store(sketches.join(firsts.withColumnRenamed("id", "doc_id"), [*same, "doc_id"], "left_semi")
                            .select(F.col("doc_id").alias("id"), "n_shingles", "minima"))
 
     def texts_of(ids: DataFrame) -> DataFrame:
-        ids = bounded_broadcast(work.checkpoint(ids.distinct()))
+        ids = bounded_broadcast(store(ids.distinct()))
         return docs.where("text is not null").join(ids, "doc_id", "left_semi")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Pairs that agree in size and enough minima, then on their full sets."""
         least = percent / 100 - 4.5 * math.sqrt(percent / 100 * (1 - percent / 100) / MINIMA)
-        ids = bounded_broadcast(work.checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+        ids = bounded_broadcast(store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
         known = sets.join(ids, "id", "left_semi")
         side = lambda x: known.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("minima").alias(f"m_{x}"))
         agree = F.size(F.filter(F.zip_with("m_a", "m_b", lambda x, y: x == y), lambda same: same))
-        likely = work.checkpoint(pairs.join(side("a"), "a").join(side("b"), "b")
+        likely = store(pairs.join(side("a"), "a").join(side("b"), "b")
                                  .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
                                  .where(agree >= math.floor(least * MINIMA)).select("a", "b"))
         texts = texts_of(likely.select(F.explode(F.array("a", "b")).alias("doc_id")))
         text = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
-        return work.checkpoint(likely.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b")
+        return store(likely.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b")
                                .mapInArrow(_confirmer(width, percent), "a long, b long").distinct())
 
     at = _nodes(sets, DEPTHS[0])
     ends = at.groupBy("node").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
     stars = at.join(ends, "node").select("id", F.explode(F.array("low", "high")).alias("end")).where("id <> end")
-    tried = work.checkpoint(stars.select(*_ordered("id", "end")).distinct())
+    tried = store(stars.select(*_ordered("id", "end")).distinct())
     links = confirmed(tried)
     groups = connected_components(links)
 
     grouped = (sets.join(groups.withColumnRenamed("node", "id"), "id", "left")
                .withColumn("component", F.coalesce("component", "id")))
-    small, crowded = _open_nodes(work, grouped, DEPTHS[0])
+    small, crowded = _open_nodes(store, grouped, DEPTHS[0])
     small = small.select("node", "id", "component")
     other = small.select("node", F.col("id").alias("end"), F.col("component").alias("end_component"))
     pairs = (small.join(other, "node").where("id < end and component <> end_component")
              .select(F.col("id").alias("a"), F.col("end").alias("b")).distinct())
-    more = confirmed(work.checkpoint(pairs.join(tried, ["a", "b"], "left_anti")))
+    more = confirmed(store(pairs.join(tried, ["a", "b"], "left_anti")))
 
     crowded = grouped.join(crowded.select("id").distinct(), "id", "left_semi")
-    few, many = _open_nodes(work, crowded, DEPTHS[-1])
+    few, many = _open_nodes(store, crowded, DEPTHS[-1])
     blocks_ = _facing_blocks(few.unionByName(many))
     texts = texts_of(blocks_.select(F.col("id").alias("doc_id"))).withColumnRenamed("doc_id", "id")
     more = more.unionByName(blocks_.join(texts, "id").groupBy("node", "left", "right")
                             .applyInPandas(_block_links(width, percent), "a long, b long"))
-    more = work.checkpoint(more)
+    more = store(more)
     if more.limit(1).count():
         groups = connected_components(links.unionByName(more))
     owner = (firsts.join(groups, firsts["id"] == groups["node"], "left")
@@ -184,16 +186,16 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
             .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))))
 
 
-def _open_nodes(work: Workspace, sets: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+def _open_nodes(store: Callable[[DataFrame], DataFrame], sets: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
     """Members of the nodes that hold sets of several groups: small nodes, larger ones.
     ``size`` counts the members, ``largest`` is the group with most of them."""
     at = _nodes(sets, depth)
     mixed = at.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                    F.count(F.lit(1)).alias("size")).where("low <> high").select("node", "size")
-    at = work.checkpoint(at.join(mixed, "node"))
+    at = store(at.join(mixed, "node"))
     most = (at.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("node").agg(F.max(F.struct("n", "component"))["component"].alias("largest")))
-    at = work.checkpoint(at.join(most, "node"))
+    at = store(at.join(most, "node"))
     return at.where(F.col("size") <= SMALL_NODE), at.where(F.col("size") > SMALL_NODE)
 
 
