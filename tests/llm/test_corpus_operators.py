@@ -79,6 +79,14 @@ def test_repeated_passages_stay_once(spark):
     assert left[5] == texts[5] and left[6].split() == f"{prose(11, 60)} {prose(31, 60)}".split() and len(left) == len(texts)
 
 
+def test_copies_are_found_beside_a_common_sentence(spark):
+    common = prose(60, 42)
+    shared = [f"{prose(100 + i, 9)} {common} {prose(200 + i, 9)}" for i in range(40)]
+    texts = [f"{prose(61, 40)} {common} {prose(62, 40)}"] + [f"{prose(300 + i, 30)} {shared[i % 40]} {prose(400 + i, 30)}" for i in range(80)]
+    found = {(r["doc_id"], r["source_id"], r["start_word"], r["n_words"]) for r in passages.repeated_passages(docs(spark, texts)).collect()}
+    assert found == {(i + 41, i + 1, 30, 60) for i in range(40)}
+
+
 def test_shards_are_even_gapless_and_split_hot_keys(spark):
     rows = spark.range(4000).select(F.col("id"), F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id")).alias("key"),
                                     (F.col("id") % 50 + 1).alias("size"), F.lit("x").alias("shard"), F.lit(None).cast("int").alias("_key"))
