@@ -150,6 +150,21 @@ def test_perplexity_rules_reject_another_script_and_count_repeats(spark):
     assert perplexity_rules.judge_documents(docs(spark, texts).limit(0)).count() == 0
 
 
+def varied(seed: int) -> str:
+    """Common words with a share of new ones that differs from text to text."""
+    draw, common = random.Random(seed), prose(70, 60).split()
+    new, share = prose(1000 + seed, 150).split(), draw.uniform(0.3, 0.5)
+    return " ".join(w if draw.random() < share else draw.choice(common) for w in new)
+
+
+def test_small_languages_have_a_whole_model(spark):
+    small = [(i, varied(i).translate(str.maketrans("abcdefgh", "stuvwxyz")), "xx") for i in range(12)]
+    large = [(100 + i, prose(i, 6000), "en") for i in range(150)]
+    alone, beside = ({r["doc_id"]: r["log_perplexity"] for r in perplexity_rules.judge_documents(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string"), size).collect()} for rows, size in ((small, 1 << 23), (small + large, 20000)))
+    assert all(abs(alone[i] - beside[i]) < 1e-5 for i in range(12))
+
+
 @pytest.fixture
 def tokenizers():
     return os.environ["TOKENIZER_DIR"]

@@ -7,14 +7,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigia.llm.words import Words, blocks, counted
 from vigia.session import Workspace, table_path
 
 ORDER = 5
-LEAST_SHARE = 1e-6
+TABLE_GRAMS = 1 << 23
 BAND = 30.0
 PRIOR_BYTES = 300
 REPEATED_RUN = 8
@@ -27,114 +27,96 @@ def _language_keys(languages: pa.Array) -> np.ndarray:
     return np.array([codes[x] for x in languages.to_pylist()], np.uint64) << _LANGUAGE
 
 
-def _grams(w: Words, keys: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Byte grams of the distinct words of each language in a block.
+def _grams(w: Words, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gram that ends in each byte of a block's texts, and the text of each.
 
-    Each word is followed by a space and preceded by spaces only.  Returns the
-    grams, the distinct word of each, and which distinct word every word is.
+    Grams run across words; texts begin after spaces.
     """
-    text = np.repeat(np.arange(len(w)), np.diff(w.bounds))
-    _, first, which = np.unique(w.hashes ^ (keys[text] * np.uint64(0x9E3779B97F4A7C15)), return_index=True, return_inverse=True)
-    length = (w.ends - w.starts)[first] + 1
-    owner = np.repeat(np.arange(len(first)), length)
-    offset = np.arange(len(owner)) - np.repeat(np.cumsum(length) - length, length)
-    grams = keys[text[first]][owner]
-    data = np.append(w.data, 32)
-    for back in range(ORDER):
-        at = offset - back
-        byte = np.where((at >= 0) & (at < length[owner] - 1), data[np.clip(w.starts[first][owner] + at, 0, len(w.data))], 32)
-        grams = grams | (byte.astype(np.uint64) << np.uint64(8 * back))
-    return grams, owner, which
+    text = np.repeat(np.arange(len(w)), np.diff(w.offsets))
+    offset = np.arange(len(text)) - w.offsets[text]
+    grams = keys[text] | w.raw
+    for back in range(1, ORDER):
+        byte = np.concatenate([np.full(min(back, len(text)), 32, np.uint8), w.raw[:-back]])
+        grams |= np.where(offset >= back, byte, 32).astype(np.uint64) << np.uint64(8 * back)
+    return grams, text
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for block in blocks(batches, "text"):
-            w = Words(block.column("text"), lower=False)
-            if len(w.hashes):
-                grams, owner, which = _grams(w, _language_keys(block.column("lang")))
-                yield grams, np.bincount(which)[owner]
+    return counted(np.unique(_grams(Words(b.column("text"), lower=False), _language_keys(b.column("lang")))[0], return_counts=True)
+                   for b in blocks(batches, "text"))
 
-    return counted(parts())
 
+def _suffix(length: int) -> Column:
+    """The language and last ``length`` bytes of a gram."""
+    return F.col("key").bitwiseAND(F.lit((-1 << 8 * ORDER) | ((1 << 8 * length) - 1)))
 
-class KneserNey:
-    """Interpolated modified Kneser-Ney model over byte grams.
 
-    For each order it keeps sorted gram keys with their probabilities and sorted
-    context keys with their back-off weights; look-ups are binary searches.
-    """
+def gram_losses(docs: DataFrame) -> DataFrame:
+    """Negative log probability (``loss``) of every byte gram (``key``) in ``docs``.
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        order = np.argsort(grams)
-        levels = [(grams[order], counts[order].astype(float))]
-        for k in range(ORDER - 1, 0, -1):  # lower orders count the distinct grams that end in them
-            levels.insert(0, np.unique(self._suffix(levels[0][0], k), return_counts=True))
-        self.levels: list[tuple[np.ndarray, ...]] = []
-        for k, (keys, n) in enumerate(levels, 1):
-            few = [float((n == i).sum()) for i in (1, 2, 3, 4)]
-            y = few[0] / (few[0] + 2 * few[1]) if few[0] else 0.5
-            cut = [i - (i + 1) * y * few[i] / few[i - 1] if few[i - 1] else 0.5 for i in (1, 2, 3)]
-            less = np.minimum(np.clip(cut, 0.05, None)[np.minimum(n, 3).astype(int) - 1], n / 2)
-            contexts, at = np.unique(self._context(keys), return_inverse=True)
-            total = np.bincount(at, n)
-            weight = np.bincount(at, less) / total
-            lower = self._probability(self._suffix(keys, k - 1), k - 1)
-            self.levels.append((keys, (n - less) / total[at] + weight[at] * lower, contexts, weight))
-
-    @staticmethod
-    def _suffix(keys: np.ndarray, length: int) -> np.ndarray:
-        return (keys >> _LANGUAGE << _LANGUAGE) | (keys & np.uint64((1 << 8 * length) - 1))
-
-    @staticmethod
-    def _context(keys: np.ndarray) -> np.ndarray:
-        return keys & ~np.uint64(255)
-
-    @staticmethod
-    def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
-        return at, table[at] == keys if len(table) else np.zeros(len(keys), bool)
-
-    def _probability(self, keys: np.ndarray, order: int) -> np.ndarray:
-        if not order:
-            return np.full(len(keys), 1 / 256)
-        table, p, contexts, weight = self.levels[order - 1]
-        at, found = self._find(table, keys)
-        out = np.empty(len(keys))
-        out[found] = p[at[found]]
-        rest = keys[~found]
-        if len(rest):
-            at, known = self._find(contexts, self._context(rest))
-            out[~found] = np.where(known, weight[at] if len(weight) else 1, 1) * self._probability(self._suffix(rest, order - 1), order - 1)
-        return out
-
-    def log_probability(self, grams: np.ndarray) -> np.ndarray:
-        return np.log(self._probability(grams, ORDER))
-
-
-def fit_language_models(docs: DataFrame) -> KneserNey:
-    """Counts byte grams of all words by language and fits a model for each.
-
-    A gram counts if it is at least a millionth of all grams, so the model has at
-    most a million of them however large the corpus; others back off.
+    The model of each language is interpolated modified Kneser-Ney over all grams
+    that its texts hold, however rare.  A lower order counts the distinct grams that
+    end in its own.  Each probability leaves one occurrence of its gram out of all
+    orders, or texts like no other would be predicted by their own grams.  At most
+    256 grams share a context, so the sums over contexts are spread evenly.
     """
-    counts = Workspace(docs.sparkSession).checkpoint(
-        docs.select("text", "lang").mapInArrow(_count_grams, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    kept = counts.where(F.col("n") >= LEAST_SHARE * total).toArrow()
-    return KneserNey(kept.column("key").to_numpy().view(np.uint64), kept.column("n").to_numpy())
+    work = Workspace(docs.sparkSession)
+    levels = [work.checkpoint(docs.select("text", "lang").mapInArrow(_count_grams, "key long, n long")
+                              .groupBy("key").agg(F.sum("n").alias("n")))]
+    for order in range(ORDER - 1, 0, -1):
+        levels.insert(0, levels[0].groupBy(_suffix(order).alias("key")).agg(F.count(F.lit(1)).alias("n")))
+    language, n = F.shiftright("key", 8 * ORDER).alias("language"), F.col("n")
+    lower = None
+    for order, level in enumerate(levels, 1):
+        few = [F.col(f"n{i}") for i in (1, 2, 3, 4)]
+        y = F.when(few[0] > 0, few[0] / (few[0] + 2 * few[1])).otherwise(0.5)
+        cut = [F.greatest(F.when(few[i - 1] > 0, i - (i + 1) * y * few[i] / few[i - 1]).otherwise(0.5), F.lit(0.05)) for i in (1, 2, 3)]
+        discounts = (level.groupBy(language).agg(*[F.count_if(n == i).alias(f"n{i}") for i in (1, 2, 3, 4)])
+                     .select("language", *[c.alias(f"cut{i}") for i, c in enumerate(cut, 1)]))
+        context = Window.partitionBy(F.shiftright("key", 8) if order == ORDER else F.col("key").bitwiseAND(F.lit(~255)))
+        less = lambda n: F.least(F.when(n == 1, F.col("cut1")).when(n == 2, F.col("cut2")).otherwise(F.col("cut3")), n / 2)
+        level = (level.select("key", "n", language).join(F.broadcast(discounts), "language")  # a row for each language
+                 .select("key", "n", less(n).alias("less"), less(n - 1).alias("less_without"), _suffix(order - 1).alias("suffix"))
+                 .withColumn("total", F.sum("n").over(context)).withColumn("open", F.sum("less").over(context)))
+        if lower is None:
+            level = level.withColumn("below", F.lit(1 / 256)).withColumn("below_without", F.lit(1 / 256))
+        else:
+            level = level.join(lower.toDF("suffix", "below", "below_without"), "suffix")
+        less, others = F.col("less"), F.col("total") - 1
+        below = F.when(n == 1, F.col("below_without")).otherwise(F.col("below"))
+        without = F.when(others == 0, below).otherwise(
+            (n - 1 - F.col("less_without") + (F.col("open") - less + F.col("less_without")) * below) / F.greatest(others, F.lit(1)))
+        lower = level.select("key", ((n - less + F.col("open") * F.col("below")) / F.col("total")).alias("p"), without.alias("without"))
+        if order > 2:
+            lower = work.checkpoint(lower)
+    return lower.select("key", (-F.log("without")).cast("float").alias("loss"))
+
+
+def _loss(table: tuple[np.ndarray, np.ndarray], w: Words, languages: pa.Array) -> np.ndarray:
+    """Loss of each text over the grams that ``table`` has."""
+    keys, losses = table
+    grams, text = _grams(w, _language_keys(languages))
+    if not len(grams) or not len(keys):
+        return np.zeros(len(w))
+    distinct, which = np.unique(grams, return_inverse=True)
+    at = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
+    return np.bincount(text, np.where(keys[at] == distinct, losses[at], 0)[which], len(w))
+
+
+def _more_loss(table):
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            loss = _loss(table.value, Words(block.column("text"), lower=False), block.column("lang"))
+            yield pa.RecordBatch.from_arrays([block.column("digest"), pa.array(loss)], ["digest", "more"])
+
+    return measure
 
 
-def _measures(model: KneserNey):
+def _measures(table):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             w = Words(block.column("text"), lower=False)
-            text = np.repeat(np.arange(len(w)), np.diff(w.bounds))
-            loss, size = np.zeros(len(w)), np.zeros(len(w))
-            if len(w.hashes):
-                grams, owner, which = _grams(w, _language_keys(block.column("lang")))
-                loss = np.bincount(text, -np.bincount(owner, model.log_probability(grams))[which], len(w))
-                size = np.bincount(text, np.bincount(owner)[which], len(w))
+            loss = _loss(table.value, w, block.column("lang"))
             blank = (w.raw == 32) | ((w.raw >= 9) & (w.raw <= 13))
             repeated = []
             for runs, n in zip(w.shingles(REPEATED_RUN), np.diff(w.bounds)):
@@ -149,13 +131,13 @@ def _measures(model: KneserNey):
             yield pa.RecordBatch.from_arrays([
                 block.column("doc_id"), block.column("lang"), pa.array(np.diff(w.bounds)),
                 pa.array(w.per_text(~blank & ((w.raw & 0xC0) != 0x80))), pa.array(w.per_text(np.isin(w.raw, np.frombuffer(b"#*$%&|<>", np.uint8)))),
-                pa.array([len(x) - len(set(x)) for x in lines], pa.int64()), pa.array(repeated, pa.int64()), pa.array(loss), pa.array(size),
-            ], ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "loss", "bytes"])
+                pa.array([len(x) - len(set(x)) for x in lines], pa.int64()), pa.array(repeated, pa.int64()), pa.array(loss), pa.array(np.diff(w.offsets).astype(float)), block.column("digest"),
+            ], ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "loss", "bytes", "digest"])
 
     return measure
 
 
-def judge_documents(docs: DataFrame) -> DataFrame:
+def judge_documents(docs: DataFrame, table_grams: int = TABLE_GRAMS) -> DataFrame:
     """Text counts, rule verdicts and perplexity for each row of ``docs``.
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``.  ``base_failed`` marks texts of
@@ -165,12 +147,29 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     distances to either side.  Short texts are drawn towards the language's mean, as
     their perplexity is mostly chance.  NULL text has no words and fails; rows
     without a language form one of their own.
+
+    Tasks look grams up in a table of about ``table_grams``.  A larger model is split
+    into several, and the texts are read once for each.
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit_language_models(docs))
-    measure = lambda batches: _measures(model.value)(batches)
-    rows = Workspace(docs.sparkSession).checkpoint(docs.select("doc_id", "text", "lang").mapInArrow(
-        measure, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                 "n_repeat_words long, loss double, bytes double"))
+    work = Workspace(docs.sparkSession)
+    losses = work.checkpoint(gram_losses(docs))
+    parts = max(1, -(-losses.count() // table_grams))
+
+    def table(part: int):
+        rows = losses.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part).toArrow()
+        keys = rows.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        return docs.sparkSession.sparkContext.broadcast((keys[order], rows.column("loss").to_numpy()[order]))
+
+    # Equal texts of a language have equal losses, so a digest is enough to add them up.
+    texts = docs.select("doc_id", "text", "lang", F.md5(F.concat_ws(" ", F.coalesce("lang", F.lit("")), "text")).alias("digest"))
+    rows = work.checkpoint(texts.mapInArrow(
+        _measures(table(0)), "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+                             "n_repeat_words long, loss double, bytes double, digest string"))
+    for part in range(1, parts):
+        more = texts.select("text", "lang", "digest").mapInArrow(_more_loss(table(part)), "digest string, more double")
+        rows = work.checkpoint(rows.join(more.groupBy("digest").agg(F.max("more").alias("more")), "digest")
+                               .withColumn("loss", F.col("loss") + F.col("more")).drop("more"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed).withColumn("lang", F.coalesce("lang", F.lit("")))
     means = rows.groupBy("lang").agg((F.sum("loss") / F.greatest(F.sum("bytes"), F.lit(1.0))).alias("mean"))
