@@ -157,6 +157,15 @@ def varied(seed: int) -> str:
     return " ".join(w if draw.random() < share else draw.choice(common) for w in new)
 
 
+def test_perplexity_bands_reject_both_tails_of_varied_texts(spark):
+    draw, common = random.Random(5), prose(70, 60).split()
+    texts = [varied(i) for i in range(100)] + [" ".join(draw.choices(common[:5], k=300)), " ".join("".join(draw.choices("qrstuvwxyz", k=6)) for _ in range(150))]
+    rows = {r["doc_id"]: r for r in perplexity_rules.judge_documents(docs(spark, texts)).collect()}
+    assert all(rows[i]["kept"] for i in range(1, 100))
+    assert all(not rows[i]["kept"] and not rows[i]["base_failed"] for i in (100, 101))
+    assert rows[100]["log_perplexity"] < rows[1]["log_perplexity"] < rows[101]["log_perplexity"]
+
+
 def test_small_languages_have_a_whole_model(spark):
     small = [(i, varied(i).translate(str.maketrans("abcdefgh", "stuvwxyz")), "xx") for i in range(12)]
     large = [(100 + i, prose(i, 6000), "en") for i in range(150)]

@@ -15,7 +15,8 @@ from vigia.session import Workspace, table_path
 
 ORDER = 5
 TABLE_GRAMS = 1 << 23
-BAND = 30.0
+BAND = 3.0
+QUOTED = 0.36
 PRIOR_BYTES = 300
 REPEATED_RUN = 8
 _LANGUAGE = np.uint64(8 * ORDER)
@@ -144,7 +145,8 @@ def judge_documents(docs: DataFrame, table_grams: int = TABLE_GRAMS) -> DataFram
     fewer than 20 words, or with over 30 % of their words in repeated eight-word
     runs.  Others are ``kept`` if their log perplexity, under the model of their own
     language, lies within the quartiles of that language by ``BAND`` quartile
-    distances to either side.  Short texts are drawn towards the language's mean, as
+    distances to either side.  Passages that other texts quote make one more predictable,
+    so the lower limit is at least ``QUOTED`` under its quartile.  Short texts are drawn towards the language's mean, as
     their perplexity is mostly chance.  NULL text has no words and fails; rows
     without a language form one of their own.
 
@@ -179,9 +181,10 @@ def judge_documents(docs: DataFrame, table_grams: int = TABLE_GRAMS) -> DataFram
                  .agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 10000).alias("q"))
                  .select("lang", F.col("q")[0].alias("low"), F.col("q")[1].alias("high")))
     spread = BAND * (F.col("high") - F.col("low")) + F.lit(1e-9)
+    below = F.greatest(spread, F.lit(QUOTED))
     return (rows.join(F.broadcast(quartiles), "lang", "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(
-                F.col("log_perplexity").between(F.col("low") - spread, F.col("high") + spread), F.lit(False)))
+                F.col("log_perplexity").between(F.col("low") - below, F.col("high") + spread), F.lit(False)))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "kept", "log_perplexity"))
 
