@@ -174,6 +174,23 @@ def test_small_languages_have_a_whole_model(spark):
     assert all(abs(alone[i] - beside[i]) < 1e-5 for i in range(12))
 
 
+def test_perplexity_bands_reject_words_in_random_order(spark):
+    draw, words = random.Random(6), prose(80, 150).split()
+    after = {w: draw.choices(words, k=3) for w in words}
+
+    def ordered(n: int = 250) -> list[str]:
+        text = [draw.choice(words)]
+        while len(text) < n:
+            text.append(draw.choice(after[text[-1]]))
+        return text
+
+    texts = [ordered() for _ in range(100)]
+    texts += [draw.sample(t, len(t)) for t in texts[:3]]
+    rows = {r["doc_id"]: r for r in perplexity_rules.judge_documents(docs(spark, [" ".join(t) for t in texts])).collect()}
+    assert sum(rows[i]["kept"] for i in range(1, 100)) >= 97
+    assert all(not rows[i]["kept"] and not rows[i]["base_failed"] for i in (100, 101, 102))
+
+
 @pytest.fixture
 def tokenizers():
     return os.environ["TOKENIZER_DIR"]
