@@ -41,15 +41,14 @@ def folder(data_root):
 
 
 def test_cleaning_filters_and_pruning_reach_the_scan(spark, folder):
-    plan = _plan(cleaning.clean_table(spark, folder))
+    plan = _plan(cleaning.clean_table(spark, folder, ages=False))
     scans = _scans(plan, "victim_reports")
-    assert scans
+    assert len(scans) == 1
     for scan in scans:
         pushed = re.search(r"PushedFilters: \[([^\]]*)", scan).group(1)
         assert "IsNull(municipio_hechos)" in pushed
         assert "EqualTo(tipo_persona,FISICA)" in pushed
-    panel_plan = _plan(panel.panel_tables(spark, folder)[0])
-    for scan in _scans(panel_plan, "victim_reports"):
+        assert "GreaterThan(anio_hecho,2018.0)" in pushed
         schema = re.search(r"ReadSchema: struct<([^>]*)", scan).group(1)
         read = {f.split(":")[0] for f in schema.split(",")}
         dropped = set(CLEANING_DROP) - {"municipio_hechos", "tipo_persona"}

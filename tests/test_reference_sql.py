@@ -10,7 +10,7 @@ import pytest
 
 from tests.conftest import duck
 from tests.helpers import duck_rows, spark_rows
-from vigia.plans import cleaning, explore, mapping, panel, registry
+from vigia.plans import cleaning, explore, forecast, mapping, panel, registry
 
 CASES = {
     "clean_incidents": (cleaning.run_clean_incidents, cleaning.CLEAN_INCIDENTS_SQL),
@@ -69,7 +69,7 @@ def _job(name):
     from vigia.plans import sequences
 
     job, _ = CASES[name]
-    return job or getattr(sequences, f"run_{name}")
+    return job or getattr(forecast if name == "axis_labels" else sequences, f"run_{name}")
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -23,6 +23,7 @@ from vigia.operators.joins import bounded_broadcast, recode, unmapped_keys
 from vigia.session import Workspace
 from vigia.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, CLEANING_DROP, IGNORE, SAMPLING_DROP
 from vigia.sources.io import read_table
+from vigia.sources.published import publish
 from vigia.sources.tables import Tables
 
 YEAR_BOUND = 2018
@@ -46,37 +47,47 @@ def recent(raw: DataFrame, drop: Sequence[str] = CLEANING_DROP, year_bound: int
 
 
 def repaired(raw: DataFrame, drop: Sequence[str] = CLEANING_DROP, year_bound: int = YEAR_BOUND,
-             age_limit: int = AGE_LIMIT) -> DataFrame:
+             age_limit: int = AGE_LIMIT, ages: bool = True) -> DataFrame:
     """Everything up to and including the coordinate repair.
 
     The merged rows are written to the shared folder, from which both the age mean
     and the rows themselves are read: the raw table is scanned and merged once.
+    Without ``ages`` nothing needs the mean, so the rows are not stored and lose
+    their age after merging.
     """
-    merged = Workspace(raw.sparkSession).checkpoint(recent(raw, drop, year_bound))
-    df = null_above(merged, "edad", age_limit)
-    df = impute_mean(df, "edad")
+    df = recent(raw, drop, year_bound)
+    if ages:
+        df = null_above(Workspace(raw.sparkSession).checkpoint(df), "edad", age_limit)
+        df = impute_mean(df, "edad")
+    else:
+        df = drop_columns(df, ["edad"])
     df = keep_present(df, "sexo")
     df = fill_missing(df, ["latitud", "longitud"], 0.0)
     return repair_coordinates(df, "latitud", "longitud")
 
 
 def clean_incidents(raw: DataFrame, lookup: DataFrame, year_bound: int = YEAR_BOUND,
-                    age_limit: int = AGE_LIMIT, dedupe_lookup: bool = False) -> DataFrame:
-    """Raw rows -> clean incidents with the English schema, as one lazy plan."""
-    df = recode(repaired(raw, CLEANING_DROP, year_bound, age_limit), lookup, "delito_texto",
+                    age_limit: int = AGE_LIMIT, dedupe_lookup: bool = False, ages: bool = True) -> DataFrame:
+    """Raw rows -> clean incidents with the English schema, as one lazy plan.
+
+    Jobs that don't use the age pass ``ages=False``: the same rows without that
+    column, and without the stored copy that its mean needs.
+    """
+    df = recode(repaired(raw, CLEANING_DROP, year_bound, age_limit, ages), lookup, "delito_texto",
                 dedupe=dedupe_lookup)
     df = exclude_value(df, "new_cats", IGNORE)
-    return df.select(
-        F.col("sexo").alias("Sex"),
-        F.col("edad").alias("Age"),
-        to_integer("anio_hecho").alias("Year"),
-        F.col("mes_hecho").alias("Month"),
-        F.col("fecha_hecho").alias("Date"),
-        F.col("latitud").alias("Latitude"),
-        F.col("longitud").alias("Longitude"),
-        F.col("new_cats").alias("Category"),
-        compound_key("alcaldia_hechos", "colonia_datos").alias("Neighborhood"),
-    )
+    columns = {
+        "Sex": F.col("sexo"),
+        "Age": F.col("edad") if ages else None,
+        "Year": to_integer("anio_hecho"),
+        "Month": F.col("mes_hecho"),
+        "Date": F.col("fecha_hecho"),
+        "Latitude": F.col("latitud"),
+        "Longitude": F.col("longitud"),
+        "Category": F.col("new_cats"),
+        "Neighborhood": compound_key("alcaldia_hechos", "colonia_datos"),
+    }
+    return df.select(*[value.alias(name) for name, value in columns.items() if value is not None])
 
 
 def stage_counts(raw: DataFrame, lookup: DataFrame, year_bound: int = YEAR_BOUND) -> DataFrame:
@@ -181,17 +192,19 @@ def write_clean(clean: DataFrame, path: str) -> DataFrame:
     return read_table(spark, path, CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
 
 
-def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_table(spark: SparkSession, tables_dir: str, ages: bool = True) -> DataFrame:
     """The clean incidents plan over a data folder (not written)."""
     t = Tables(spark, tables_dir)
-    return clean_incidents(t.victim_reports(after=YEAR_BOUND), t.offence_lookup())
+    return clean_incidents(t.victim_reports(after=YEAR_BOUND), t.offence_lookup(), ages=ages)
 
 
 def run_clean_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleans the folder's victim reports and writes them as a new clean table."""
-    t = Tables(spark, tables_dir)
-    clean = clean_incidents(t.victim_reports(after=YEAR_BOUND), t.offence_lookup())
-    return write_clean(clean, t.workspace.fresh("clean_incidents"))
+    """Cleans the folder's victim reports and publishes them as ``clean_incidents``."""
+    workspace = Tables(spark, tables_dir).workspace
+    path = workspace.fresh("clean_incidents")
+    clean = write_clean(clean_table(spark, tables_dir), path)
+    publish(workspace, clean_incidents=path)
+    return clean
 
 
 def run_cleaning_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from vigia.plans.cleaning import CLEAN_INCIDENTS_SQL, clean_table
 from vigia.plans.panel import COUNTED_ROWS_SQL
 from vigia.schemas import CATEGORIES, CLEAN_COLUMNS, CLEAN_SCHEMA, POINT_SCHEMA
 from vigia.sources.io import read_csv, read_table, write_csv
+from vigia.sources.published import publish
 from vigia.sources.tables import Tables
 
 PREVIEW_ORDER = ("Year", "Date", "Neighborhood", "Category", "Sex", "Age", "Latitude", "Longitude", "Month")
@@ -62,15 +63,15 @@ def map_points_from_clean(clean: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def run_category_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return category_frequencies(clean_table(spark, tables_dir))
+    return category_frequencies(clean_table(spark, tables_dir, ages=False))
 
 
 def run_neighbourhood_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neighbourhood_frequencies(clean_table(spark, tables_dir))
+    return neighbourhood_frequencies(clean_table(spark, tables_dir, ages=False))
 
 
 def run_distinct_neighbourhood_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_neighbourhoods(clean_table(spark, tables_dir))
+    return distinct_neighbourhoods(clean_table(spark, tables_dir, ages=False))
 
 
 def run_clean_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,18 +83,20 @@ def run_sample_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_export_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the clean incidents as a headed CSV and reads them back typed."""
-    t = Tables(spark, tables_dir)
-    path = t.workspace.fresh("clean_incidents_csv")
+    """Publishes the clean incidents as a headed CSV and reads them back typed."""
+    workspace = Tables(spark, tables_dir).workspace
+    path = workspace.fresh("clean_incidents_csv")
     write_csv(clean_table(spark, tables_dir), path)
+    publish(workspace, clean_incidents_csv=path)
     return read_csv(spark, path, CLEAN_SCHEMA)
 
 
 def run_publish_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replaces the published map point table (never appends)."""
-    t = Tables(spark, tables_dir)
-    path = t.workspace.fresh("map_points")
-    map_points_from_clean(clean_table(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    workspace = Tables(spark, tables_dir).workspace
+    path = workspace.fresh("map_data")
+    map_points_from_clean(clean_table(spark, tables_dir, ages=False)).write.parquet(path)
+    publish(workspace, map_data=path)
     return read_table(spark, path, POINT_SCHEMA)
 
 

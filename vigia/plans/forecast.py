@@ -18,7 +18,7 @@ from vigia.models.training import TrainConfig, TrainResult, fit, target_means
 from vigia.operators.joins import bounded_broadcast
 from vigia.operators.ordering import rank_by
 from vigia.plans.panel import current_panel
-from vigia.plans.registry import latest_model, register_model, seed_table
+from vigia.plans.registry import latest_model, register_model, seed_table, version_of
 from vigia.plans.sequences import (
     INPUT_LENGTH, OUTPUT_LENGTH, RATIO, VALIDATION_FRACTION, Split, area_series, axis_labels, cut_windows,
     default_area, entity_matrices, next_step_windows, panel_months, panel_windows, with_month_index,
@@ -26,7 +26,8 @@ from vigia.plans.sequences import (
 )
 from vigia.schemas import CATEGORIES, CATEGORY_COLUMNS, MODEL_SCHEMA
 from vigia.session import Workspace
-from vigia.sources.io import parquet_exists, read_table, write_json_lines, write_table
+from vigia.sources.io import read_table, write_json_lines, write_table
+from vigia.sources.published import publish, published_paths
 from vigia.sources.tables import Tables
 
 FORECAST_KEYS = ("Neighborhood", "year_month")
@@ -189,16 +190,14 @@ def _workspace(spark: SparkSession, tables_dir: str):
     return Tables(spark, tables_dir).workspace
 
 
-def save_test_fold(spark: SparkSession, tables_dir: str, panel: DataFrame) -> DataFrame:
-    """Writes the test fold and the axis labels for the scoring job; returns
-    the saved fold read back."""
-    ws = _workspace(spark, tables_dir)
-    folder = ws.fresh("forecaster/test_fold")
-    path = f"{folder}/panel"
-    test_fold(panel).write.parquet(path)
-    write_json_lines(axis_labels(panel.select("Neighborhood", "Neighborhood_ID").distinct()),
-                     f"{folder}/axis_labels")
-    return read_table(spark, path)
+def save_test_fold(workspace: Workspace, panel: DataFrame) -> DataFrame:
+    """Publishes the test fold for the scoring job, with the axis labels beside it;
+    returns the saved fold read back."""
+    folder = workspace.fresh("forecaster/test_fold")
+    test_fold(panel).write.parquet(f"{folder}/panel")
+    write_json_lines(axis_labels(panel.select("Neighborhood", "Neighborhood_ID").distinct()), f"{folder}/axis_labels")
+    publish(workspace, test_fold=f"{folder}/panel", axis_labels=f"{folder}/axis_labels")
+    return read_table(workspace.spark, f"{folder}/panel")
 
 
 def fit_forecaster(panel: DataFrame, all_windows: bool = False, epochs: int = 200, seed: int = 0) -> TrainResult:
@@ -208,23 +207,36 @@ def fit_forecaster(panel: DataFrame, all_windows: bool = False, epochs: int = 20
     return fit(samples, config, output_bias=target_means(samples, MULTISTEP.outputs))
 
 
-def train_forecaster(spark: SparkSession, tables_dir: str, all_windows: bool = False,
-                     epochs: int = 200, seed: int = 0) -> tuple[DataFrame, TrainResult]:
-    """Fits the shared model, saves the test fold and labels, and appends the model
-    to the model table as a new version, saved at the first free second."""
-    panel = current_panel(spark, tables_dir)
-    save_test_fold(spark, tables_dir, panel)
-    result = fit_forecaster(panel, all_windows, epochs, seed)
-    table = _workspace(spark, tables_dir).path("forecaster/models")
+def model_table(spark: SparkSession, tables_dir: str) -> str:
+    """Path of the lasting model table, which starts with the folder's stored versions."""
+    t = Tables(spark, tables_dir)
+    path = t.workspace.path("forecaster/models")
+    seed_table(spark, path, t.model_versions())
+    return path
+
+
+def store_version(workspace: Workspace, table: str, result: TrainResult) -> str:
+    """Appends a fitted model to the model table as a version of its own, saved at the first
+    free second, and its epoch history to the history table; returns the version."""
+    used = {r[0] for r in read_table(workspace.spark, table, MODEL_SCHEMA).select("version").distinct().collect()}
     saved_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    used = set()
-    if parquet_exists(spark, table):
-        used = {r[0] for r in read_table(spark, table, MODEL_SCHEMA).select("version").distinct().collect()}
-    while saved_at.strftime("%Y%m%d-%H%M%S") in used:
+    while version_of(saved_at) in used:
         saved_at += dt.timedelta(seconds=1)
-    register_model(spark, table, result.params, saved_at)
-    version = saved_at.strftime("%Y%m%d-%H%M%S")
-    return read_table(spark, table, MODEL_SCHEMA).where(F.col("version") == F.lit(version)), result
+    history = history_frame(workspace.spark, result).withColumn("version", F.lit(version_of(saved_at)))
+    history.coalesce(1).write.mode("append").parquet(workspace.path("forecaster/history"))
+    register_model(workspace.spark, table, result.params, saved_at)
+    return version_of(saved_at)
+
+
+def train_forecaster(spark: SparkSession, tables_dir: str, all_windows: bool = False,
+                     epochs: int = 200, seed: int = 0) -> DataFrame:
+    """Fits the shared model, saves the test fold and labels, and appends the model
+    to the lasting model table; returns the new version's tensors."""
+    ws, panel = _workspace(spark, tables_dir), current_panel(spark, tables_dir)
+    save_test_fold(ws, panel)
+    table = model_table(spark, tables_dir)
+    version = store_version(ws, table, fit_forecaster(panel, all_windows, epochs, seed))
+    return read_table(spark, table, MODEL_SCHEMA).where(F.col("version") == F.lit(version))
 
 
 def history_frame(spark: SparkSession, result: TrainResult) -> DataFrame:
@@ -237,11 +249,19 @@ def history_frame(spark: SparkSession, result: TrainResult) -> DataFrame:
 
 
 def run_train_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return train_forecaster(spark, tables_dir)[0]
+    return train_forecaster(spark, tables_dir)
 
 
 def run_train_forecaster_all_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return train_forecaster(spark, tables_dir, all_windows=True)[0]
+    return train_forecaster(spark, tables_dir, all_windows=True)
+
+
+def run_axis_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saves the test fold with its labels and returns the labels."""
+    ws = _workspace(spark, tables_dir)
+    save_test_fold(ws, current_panel(spark, tables_dir))
+    path = published_paths(ws, "axis_labels")["axis_labels"]
+    return spark.read.schema("axis string, position int, label string").json(path)
 
 
 def run_training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,10 +269,8 @@ def run_training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scoring_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict]:
-    """Saved test fold and the newest stored model's weights."""
-    panel = current_panel(spark, tables_dir)
-    fold = save_test_fold(spark, tables_dir, panel)
-    return fold, newest_params(Tables(spark, tables_dir).model_versions())
+    """Test fold and the newest stored model's weights."""
+    return test_fold(current_panel(spark, tables_dir)), newest_params(Tables(spark, tables_dir).model_versions())
 
 
 def run_score_last_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,28 +313,34 @@ def current_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _workspace(spark, tables_dir).checkpoint(round_forecast(score_windows(fold_last_windows(fold), params)))
 
 
+def write_forecast(workspace: Workspace, panel: DataFrame, models: DataFrame) -> tuple[str, str]:
+    """Writes the forecast that the newest of ``models`` makes from the panel's saved test
+    fold to a new folder; returns the folder and the version."""
+    newest = latest_model(models).collect()
+    if not newest:
+        raise ValueError("the model table holds no version")
+    fold = save_test_fold(workspace, panel)
+    path = workspace.fresh("forecast")
+    write_table(round_forecast(score_windows(fold_last_windows(fold), params_from_rows(newest, MULTISTEP))), path, truncate=True)
+    return path, newest[0]["version"]
+
+
 def run_publish_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the newest model's forecast as a new published table."""
-    path = _workspace(spark, tables_dir).fresh("published_forecast")
-    write_table(current_forecast(spark, tables_dir), path, truncate=True)
+    """Publishes the newest stored model's forecast as ``forecast``, replacing the earlier one."""
+    ws = _workspace(spark, tables_dir)
+    path, _ = write_forecast(ws, current_panel(spark, tables_dir), Tables(spark, tables_dir).model_versions())
+    publish(ws, forecast=path)
     return read_table(spark, path)
 
 
 def train_and_publish(spark: SparkSession, tables_dir: str, epochs: int = 200) -> DataFrame:
-    """Trains on the current panel, appends the model to the stored versions, and
-    publishes the forecast of the newest version in that table, which it names."""
-    ws, panel = _workspace(spark, tables_dir), current_panel(spark, tables_dir)
-    fold = save_test_fold(spark, tables_dir, panel)
-    table = ws.fresh("trained_models")
-    seed_table(spark, table, Tables(spark, tables_dir).model_versions())
-    register_model(spark, table, fit_forecaster(panel, epochs=epochs).params,
-                   dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
-    models = read_table(spark, table, MODEL_SCHEMA)
-    forecast = round_forecast(score_windows(fold_last_windows(fold), newest_params(models)))
-    version = latest_model(models).select("version").first()[0]
-    path = ws.fresh("published_forecast")
-    write_table(forecast.withColumn("version", F.lit(version)), path, truncate=True)
-    return read_table(spark, path)
+    """Trains on the current panel, appends the model to the lasting model table, and publishes
+    the forecast of the newest version in that table, which every row names."""
+    ws, panel, table = _workspace(spark, tables_dir), current_panel(spark, tables_dir), model_table(spark, tables_dir)
+    store_version(ws, table, fit_forecaster(panel, epochs=epochs))
+    path, version = write_forecast(ws, panel, read_table(spark, table, MODEL_SCHEMA))
+    publish(ws, forecast=path)
+    return read_table(spark, path).withColumn("version", F.lit(version))
 
 
 def run_train_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from vigia.functions.columns import regex_contains
 from vigia.operators.filters import filter_facets, search_keyword
 from vigia.operators.ordering import first_point, sample_rows
-from vigia.plans.cleaning import sampling_rows
+from vigia.plans.cleaning import YEAR_BOUND, sampling_rows
 from vigia.schemas import ALL, DEFAULT_CENTER, FACETS, NUMERIC_FACETS
 from vigia.operators.joins import bounded_broadcast
-from vigia.sources.io import query_table, read_table
 from vigia.plans.explore import run_publish_map_points
+from vigia.sources.io import query_table, read_table
+from vigia.sources.published import publish, published_table
 from vigia.sources.tables import Tables, most_frequent_value
 
 # Largest selection cube broadcast to every task, in rows.
@@ -152,6 +153,63 @@ def answer_selections(selections: DataFrame, cube: DataFrame,
     )
 
 
+def selection_table(points: DataFrame) -> DataFrame:
+    """Points and distinct neighbourhoods of every selection that matches a point.
+
+    Facets are text, ``ALL`` where nothing is selected.  The points are first counted by
+    their four facets.  Selections with one neighbourhood are rolled up from these counts,
+    and those with all of them from the selections with one, so that counting distinct
+    neighbourhoods means counting rows.
+    """
+    place, others = "alcaldia_colonia", [f for f in FACETS if f != "alcaldia_colonia"]
+    cells = (points.select(*[_key_text(f).alias(f) for f in FACETS]).groupBy(*FACETS).agg(F.count(F.lit(1)).alias("points")))
+    rolled = F.explode(F.array(*[F.array(*[F.lit(bool(k >> i & 1)) for i in range(len(others))]) for k in range(1 << len(others))]))
+    chosen = lambda f, i: F.when(F.col("rolled")[i], ALL).otherwise(F.when(F.col(f) != ALL, F.col(f))).alias(f)
+    single = (cells.withColumn("rolled", rolled).select(place, "points", *[chosen(f, i) for i, f in enumerate(others)])
+              .dropna(subset=others).groupBy(place, *others).agg(F.sum("points").alias("points")))
+    every = single.groupBy(*others).agg(F.lit(ALL).alias(place), F.sum("points").alias("points"), F.count(place).alias("neighbourhoods"))
+    single = single.where(F.col(place) != ALL).withColumn("neighbourhoods", F.lit(1).cast("long"))
+    return single.unionByName(every).select(*FACETS, "points", "neighbourhoods")
+
+
+# ---------------------------------------------------------------- heat cells
+
+# The 32 characters of a geohash, in the order of their value.
+GEOHASH = "0123456789bcdefghjkmnpqrstuvwxyz"
+
+
+def _halvings(value: str, reach: float, bits: int) -> Column:
+    """Number of the interval that holds ``value`` after halving -reach..reach ``bits`` times."""
+    width = 2 * reach / (1 << bits)  # intervals start at exact multiples, division may round across one
+    near = F.floor((F.col(value) + reach) / width)
+    shift = (F.col(value) >= -reach + (near + 1) * width).cast("int") - (F.col(value) < -reach + near * width).cast("int")
+    return F.least(near + shift, F.lit((1 << bits) - 1))
+
+
+def _geohash(lat: Column, lon: Column, length: int) -> Column:
+    """Geohash text from the interval numbers: their bits in turn, longitude first."""
+    total, bit = 5 * length, lambda n, k: F.shiftright(n, k).bitwiseAND(F.lit(1))
+    bits = [bit(lon if i % 2 == 0 else lat, (total - i - 1) // 2) for i in range(total)]
+    digit = lambda five: sum((b * (16 >> i) for i, b in enumerate(five)), F.lit(1)).cast("int")
+    return F.concat(*[F.substring(F.lit(GEOHASH), digit(bits[i:i + 5]), F.lit(1)) for i in range(0, total, 5)])
+
+
+def heat_cells(points: DataFrame, length: int = 6) -> DataFrame:
+    """Points per geohash cell, year and category, with the middle of each cell.
+
+    Points without a known place (a coordinate is 0, missing or out of range) are left out.
+    Cells are grouped by two integers; their text is written once for each group.
+    """
+    lat_bits, lon_bits = 5 * length // 2, (5 * length + 1) // 2
+    placed = points.where((F.col("latitud") != 0) & (F.col("longitud") != 0)
+                          & F.col("latitud").between(-90, 90) & F.col("longitud").between(-180, 180))
+    counts = (placed.groupBy(_halvings("latitud", 90.0, lat_bits).alias("lat"), _halvings("longitud", 180.0, lon_bits).alias("lon"),
+                             "year_column", "Categoria").agg(F.count(F.lit(1)).alias("points")))
+    middle = lambda k, reach, bits: -reach + (F.col(k) + 0.5) * (2 * reach / (1 << bits))
+    return counts.select(_geohash(F.col("lat"), F.col("lon"), length).alias("cell"), "year_column", "Categoria", "points",
+                         middle("lat", 90.0, lat_bits).alias("center_latitud"), middle("lon", 180.0, lon_bits).alias("center_longitud"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def default_selection(points: DataFrame) -> dict[str, object]:
@@ -196,15 +254,14 @@ def run_approx_distinct_neighbourhoods(spark: SparkSession, tables_dir: str) ->
 
 
 def run_sampled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampled_points(Tables(spark, tables_dir).victim_reports(), "asalto")
+    return sampled_points(Tables(spark, tables_dir).victim_reports(after=YEAR_BOUND), "asalto")
 
 
-def publish_and_query_map(spark: SparkSession, tables_dir: str, selection: Mapping[str, object] | None = None,
-                          name: str = "published_map_points") -> DataFrame:
-    """Publishes the map's point table from the raw reports under ``name`` and answers
-    a selection from it: by default one crime in the busiest neighbourhood in 2021."""
-    run_publish_map_points(spark, tables_dir).createOrReplaceTempView(name)
-    points = spark.table(name)
+def publish_and_query_map(spark: SparkSession, tables_dir: str, selection: Mapping[str, object] | None = None) -> DataFrame:
+    """Publishes the map's point table from the raw reports and answers a selection from
+    the table of that name: by default one crime in the busiest neighbourhood in 2021."""
+    run_publish_map_points(spark, tables_dir)
+    points = published_table(Tables(spark, tables_dir).workspace, "map_data")
     selection = selection or {"year_column": 2021, "alcaldia_colonia": most_frequent_value(points, "alcaldia_colonia"),
                               "Categoria": "robbery without violence"}
     return selected_points(points, selection).select("latitud", "longitud")
@@ -232,6 +289,18 @@ def run_selection_point_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return answer_selections(Tables(spark, tables_dir).map_selections(), cube)
 
 
+def run_map_heat_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return heat_cells(Tables(spark, tables_dir).map_points())
+
+
+def run_map_selection_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the counts of every selection as ``map_selection_table``."""
+    t = Tables(spark, tables_dir)
+    path = t.workspace.fresh("map_selection_table")
+    selection_table(t.map_points()).write.parquet(path)
+    publish(t.workspace, map_selection_table=path)
+    return read_table(spark, path)
+
 
 # ---------------------------------------------------------------- reference SQL
 
@@ -294,3 +363,19 @@ LIMIT 1
 STREAM_SELECTION_POINT_COUNTS_SQL = f"""
 SELECT selection_id, points FROM ({SELECTION_POINT_COUNTS_SQL})
 """
+
+MAP_SELECTION_TABLE_SQL = """
+WITH p AS (
+    SELECT CAST(year_column AS VARCHAR) AS y, CAST(month_column AS VARCHAR) AS m, alcaldia_colonia AS a, Categoria AS c
+    FROM map_points
+)
+SELECT CASE WHEN grouping(y) = 1 THEN 'ALL' ELSE y END AS year_column,
+       CASE WHEN grouping(m) = 1 THEN 'ALL' ELSE m END AS month_column,
+       CASE WHEN grouping(a) = 1 THEN 'ALL' ELSE a END AS alcaldia_colonia,
+       CASE WHEN grouping(c) = 1 THEN 'ALL' ELSE c END AS Categoria,
+       count(*) AS points, count(DISTINCT a) AS neighbourhoods
+FROM p GROUP BY CUBE (y, m, a, c)
+HAVING count(*) > 0
+   AND (grouping(y) = 1 OR y IS NOT NULL) AND (grouping(m) = 1 OR m IS NOT NULL)
+   AND (grouping(a) = 1 OR a <> 'ALL') AND (grouping(c) = 1 OR c <> 'ALL')
+"""

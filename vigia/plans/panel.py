@@ -16,18 +16,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigia.functions.columns import key_head, month_bucket, month_range, months_between_starts, parse_date
+from vigia.operators.joins import densify
 from vigia.operators.ordering import number_rows, rank_by
 from vigia.plans.cleaning import CLEAN_INCIDENTS_SQL, clean_table
 from vigia.schemas import CATEGORIES, category_column
 from vigia.session import Workspace
 from vigia.sources.io import read_table, write_json_lines
+from vigia.sources.published import publish
 from vigia.sources.tables import Tables
 
 
-def counted_rows(clean: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
+def counted_rows(clean: DataFrame, categories: Sequence[str] = CATEGORIES, keep: Sequence[str] = ()) -> DataFrame:
     """Clean rows the panel counts: month read from ``Date`` (ISO, else day
-    first), with month, a listed category and a neighbourhood all present."""
-    return (clean.select(month_bucket(parse_date("Date")).alias("year_month"), "Category", "Neighborhood")
+    first), with month, a listed category and a neighbourhood all present.
+    ``keep`` names further columns to keep."""
+    return (clean.select(month_bucket(parse_date("Date")).alias("year_month"), "Category", "Neighborhood", *keep)
             .where(F.col("year_month").isNotNull() & F.col("Neighborhood").isNotNull()
                    & F.col("Category").isin(list(categories))))
 
@@ -50,6 +53,17 @@ def neighbourhood_ids(entities: DataFrame, entity: str = "Neighborhood", name: s
     return number_rows(entities.select(entity).distinct(), [entity], name)
 
 
+def fill_panel(wide: DataFrame, categories: Sequence[str] = CATEGORIES) -> tuple[DataFrame, DataFrame]:
+    """(panel, id dictionary) from stored counts per observed (neighbourhood, month)."""
+    ids = neighbourhood_ids(wide)
+    first = wide.agg(F.min("year_month")).scalar()
+    last = wide.agg(F.max("year_month")).scalar()
+    grid = ids.select("Neighborhood", "Neighborhood_ID", F.explode(month_range(first, last)).alias("year_month"))
+    cols = [category_column(c) for c in categories]
+    panel = densify(grid, wide, ["Neighborhood", "year_month"], cols)
+    return panel.select("Neighborhood", "year_month", *cols, "Neighborhood_ID"), ids
+
+
 def build_panel(counted: DataFrame, categories: Sequence[str] = CATEGORIES) -> tuple[DataFrame, DataFrame]:
     """(panel, id dictionary) from the counted rows.
 
@@ -58,14 +72,7 @@ def build_panel(counted: DataFrame, categories: Sequence[str] = CATEGORIES) -> t
     read that small aggregate, so the pipeline over the raw reports (with
     its row-merging shuffle) runs exactly once.
     """
-    wide = Workspace(counted.sparkSession).checkpoint(wide_counts(counted, categories))
-    ids = neighbourhood_ids(wide)
-    first = wide.agg(F.min("year_month")).scalar()
-    last = wide.agg(F.max("year_month")).scalar()
-    grid = ids.select("Neighborhood", "Neighborhood_ID", F.explode(month_range(first, last)).alias("year_month"))
-    cols = [category_column(c) for c in categories]
-    panel = grid.join(wide, ["Neighborhood", "year_month"], "left").fillna(0, subset=cols)
-    return panel.select("Neighborhood", "year_month", *cols, "Neighborhood_ID"), ids
+    return fill_panel(Workspace(counted.sparkSession).checkpoint(wide_counts(counted, categories)), categories)
 
 
 def monthly_panel(clean: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
@@ -143,7 +150,7 @@ def borough_coverage(panel: DataFrame, categories: Sequence[str] = CATEGORIES) -
 # ---------------------------------------------------------------- jobs
 
 def panel_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return build_panel(counted_rows(clean_table(spark, tables_dir)))
+    return build_panel(counted_rows(clean_table(spark, tables_dir, ages=False)))
 
 
 def write_panel(panel: DataFrame, ids: DataFrame, path: str) -> DataFrame:
@@ -161,10 +168,13 @@ def current_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def published_panel(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
-    """Builds the panel of a folder and writes it with its id dictionary; returns
+    """Builds the panel of a folder and publishes it with its id dictionary; returns
     the written table and its folder."""
-    path = Tables(spark, tables_dir).workspace.fresh("monthly_panel")
-    return write_panel(*panel_tables(spark, tables_dir), path), path
+    workspace = Tables(spark, tables_dir).workspace
+    path = workspace.fresh("monthly_panel")
+    panel = write_panel(*panel_tables(spark, tables_dir), path)
+    publish(workspace, monthly_panel=f"{path}/panel", neighbourhood_ids=f"{path}/neighbourhood_ids")
+    return panel, path
 
 
 def run_monthly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,15 +187,15 @@ def run_neighbourhood_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_sparse_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sparse_counts(clean_table(spark, tables_dir))
+    return sparse_counts(clean_table(spark, tables_dir, ages=False))
 
 
 def run_period_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return month_bounds(counted_rows(clean_table(spark, tables_dir)))
+    return month_bounds(counted_rows(clean_table(spark, tables_dir, ages=False)))
 
 
 def run_monthly_cumulative_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cumulative_share(counted_rows(clean_table(spark, tables_dir)))
+    return cumulative_share(counted_rows(clean_table(spark, tables_dir, ages=False)))
 
 
 def run_panel_rows_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,7 +203,7 @@ def run_panel_rows_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_observed_cells_per_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return observed_cells(sparse_counts(clean_table(spark, tables_dir)))
+    return observed_cells(sparse_counts(clean_table(spark, tables_dir, ages=False)))
 
 
 def run_panel_rows_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:

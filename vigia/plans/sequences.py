@@ -22,7 +22,7 @@ from vigia.operators.ordering import number_rows
 from vigia.plans.panel import MONTHLY_PANEL_SQL, NEIGHBOURHOOD_IDS_SQL, current_panel
 from vigia.schemas import CATEGORIES, CATEGORY_COLUMNS, SPANISH_MONTHS
 from vigia.session import Workspace
-from vigia.sources.io import read_table, write_json_lines
+from vigia.sources.io import read_table
 from vigia.sources.tables import Tables, most_frequent_value
 
 INPUT_LENGTH = 12
@@ -150,8 +150,9 @@ def panel_windows(panel: DataFrame, folds: Sequence[str] = ("train", "test"), in
     first, months = panel_months(panel)
     if months == 0:
         return cut_windows(entity_matrices(panel), 0, [], input_length, output_length, stride, include_last, last_only)
-    split = Split(months, ratio, input_length)
-    bounds = [(f, *split.bounds(f)) for f in folds]
+    if months <= input_length + output_length:  # too short for a window in any fold
+        folds = ()
+    bounds = [(f, *Split(months, ratio, input_length).bounds(f)) for f in folds]
     mats = entity_matrices(panel)
     return cut_windows(mats, months, bounds, input_length, output_length, stride, include_last, last_only)
 
@@ -318,15 +319,6 @@ def run_validation_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_positions(windows, ids).select("Neighborhood", "window_start", "position", "validation")
 
 
-def run_axis_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the labels beside the saved test fold and returns them."""
-    t = Tables(spark, tables_dir)
-    _, ids = _panel_and_ids(spark, tables_dir)
-    path = t.workspace.fresh("forecaster/axis_labels")
-    write_json_lines(axis_labels(ids), path)
-    return spark.read.schema("axis string, position int, label string").json(path)
-
-
 def run_category_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_series(current_panel(spark, tables_dir))
 

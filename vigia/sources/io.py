@@ -110,10 +110,8 @@ def write_table(df: DataFrame, path: str, truncate: bool) -> None:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """A stored Parquet table, with the given schema if there is one."""
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
 
 
 def query_table(spark: SparkSession, sql: str, args: dict | None = None, **tables: DataFrame) -> DataFrame:

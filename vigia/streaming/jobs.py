@@ -3,8 +3,8 @@ arrive, and map selections and forecast requests answered as they arrive.
 
 Each job keeps its progress and state in a checkpoint under the shared
 folder.  Answers go to exactly-once sinks: the file sink's commit log for
-appended answers, and a whole-table replace per micro-batch for the counts
-table, so a restart after a stop neither repeats nor misses a row.
+appended answers, and an update by key for the counts table, so a restart
+after a stop neither repeats nor misses a row.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from vigia.plans.mapping import CUBE_BROADCAST_ROWS, answer_selections, stored_c
 from vigia.plans.panel import counted_rows
 from vigia.schemas import CLEANING_DROP, IGNORE, RAW_SCHEMA
 from vigia.session import Workspace
-from vigia.sources.io import conform, read_table
+from vigia.sources.io import conform
+from vigia.sources.published import upsert, upserted_table
 from vigia.sources.tables import Tables
 
 
@@ -62,19 +63,22 @@ def monthly_count_updates(raw: DataFrame, lookup: DataFrame) -> DataFrame:
 def run_counts_stream(raw: DataFrame, lookup: DataFrame, ws: Workspace, name: str = "monthly_counts",
                       available_now: bool = True) -> DataFrame:
     """Runs the counts stream until the available input is consumed and
-    returns the counts table."""
-    spark = raw.sparkSession
-    table = ws.path(f"streams/{name}/table")
+    returns the counts table.
+
+    Each batch brings the new totals of the counts that changed, and only months with such
+    a count are written again.  A batch repeated after a stop sets the same totals once more.
+    """
+    table, keys = f"streams/{name}/table", ["year_month", "Category", "Neighborhood"]
     counts = monthly_count_updates(raw, lookup)
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        upsert(ws, table, batch, keys, "year_month")
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(replace)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(update)
               .option("checkpointLocation", ws.path(f"streams/{name}/checkpoint")))
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     query.awaitTermination()
-    return read_table(spark, table)
+    return upserted_table(ws, table, counts.schema)
 
 
 def run_answer_stream(answers: DataFrame, ws: Workspace, name: str) -> DataFrame:
