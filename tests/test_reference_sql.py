@@ -10,7 +10,7 @@ import pytest
 
 from tests.conftest import duck
 from tests.helpers import duck_rows, spark_rows
-from vigia.plans import cleaning, explore, forecast, mapping, panel, registry
+from vigia.plans import cleaning, explore, forecast, mapping, panel, registry, reporting_delay
 
 CASES = {
     "clean_incidents": (cleaning.run_clean_incidents, cleaning.CLEAN_INCIDENTS_SQL),
@@ -44,6 +44,9 @@ CASES = {
     "map_facet_values": (mapping.run_map_facet_values, mapping.MAP_FACET_VALUES_SQL),
     "map_neighbourhoods": (mapping.run_map_neighbourhoods, mapping.MAP_NEIGHBOURHOODS_SQL),
     "selection_point_counts": (mapping.run_selection_point_counts, mapping.SELECTION_POINT_COUNTS_SQL),
+    "map_selection_table": (mapping.run_map_selection_table, mapping.MAP_SELECTION_TABLE_SQL),
+    "estimate_unfiled_incidents": (reporting_delay.run_estimate_unfiled_incidents,
+                                   reporting_delay.ESTIMATE_UNFILED_INCIDENTS_SQL),
     "latest_model": (registry.run_latest_model, registry.LATEST_MODEL_SQL),
     "stack_neighbourhoods": (None, panel.STACK_NEIGHBOURHOODS_SQL),
     "category_series": (None, panel.CATEGORY_SERIES_SQL),
