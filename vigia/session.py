@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import uuid
 
@@ -55,6 +56,16 @@ class Workspace:
         return df.checkpoint(eager=True)
 
 
+    def release(self) -> None:
+        """Frees the shuffle files of results that nothing refers to any more.
+
+        Spark removes them once its objects are collected, which an idle driver hardly
+        does by itself.  Jobs that store a table in each of several rounds call this between them.
+        """
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one input table stored as ``<dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
