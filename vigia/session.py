@@ -64,6 +64,8 @@ class Workspace:
         """
         gc.collect()
         self.spark.sparkContext._jvm.System.gc()
+        self.spark.range(1).count()  # the scheduler holds on to the last job until the next one
+        self.spark.sparkContext._jvm.System.gc()
 
 
 def table_path(tables_dir: str, name: str) -> str:
