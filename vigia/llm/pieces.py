@@ -32,6 +32,7 @@ CHUNK = 1 << 15
 AHEAD = 256
 SPACE = "▁"
 UNITS = r" *[^ \n]+|\n| +"
+CACHED_WORDS = 250_000  # about 50 MB in each Python worker, which keeps them between jobs
 
 
 class PieceModel:
@@ -50,7 +51,7 @@ class PieceModel:
                     else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         # A line break keeps the model's own leading space off the unit; both are cut away.
         self.bare = lambda unit: model.encode("\n" + unit)[2:]
-        self.encode = UnitEncoder(UNITS, self.bare)
+        self.encode = UnitEncoder(UNITS, self.bare, cached=CACHED_WORDS)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids`` without the space that every encoding begins with."""

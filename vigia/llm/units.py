@@ -26,11 +26,12 @@ class UnitEncoder(dict):
     no more words, so memory is bounded; frequent words are in it by then.
     """
 
-    def __init__(self, pattern: str, encode: Callable[[str], Sequence[int]], whole: str = r"(?!)", marks: str = ""):
+    def __init__(self, pattern: str, encode: Callable[[str], Sequence[int]], whole: str = r"(?!)", marks: str = "",
+                 cached: int = CACHED_WORDS):
         super().__init__()
         self.units = re.compile(pattern).findall
         self.whole = re.compile(whole).search
-        self.encode, self.marks = encode, marks
+        self.encode, self.marks, self.cached = encode, marks, cached
         self.bare: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> np.ndarray:
@@ -60,7 +61,7 @@ class UnitEncoder(dict):
         else:
             units = self.units(" " + word)
             ids = self._ids(units[0]) if len(units) == 1 else self._by_units(units)
-        if len(self) < CACHED_WORDS and self._plain(word):
+        if len(self) < self.cached and self._plain(word):
             self[word] = ids
         return ids
 
@@ -72,7 +73,7 @@ class UnitEncoder(dict):
         ids = self.bare.get(unit)
         if ids is None:
             ids = self._ids(unit)
-            if len(self.bare) < CACHED_WORDS // 10:
+            if len(self.bare) < self.cached // 10:
                 self.bare[unit] = ids
         return ids
 
