@@ -8,6 +8,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+STORED_BATCH = 4 << 20
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
@@ -49,12 +52,20 @@ class Workspace:
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
     def checkpoint(self, df: DataFrame) -> DataFrame:
-        """Cuts lineage by a reliable checkpoint in the shared folder."""
+        """Cuts lineage by a reliable checkpoint in the shared folder.
+
+        Python functions in ``df`` get batches of 4 MB at most meanwhile: by Spark's own
+        limit of 64 MB, two columns of long texts take several times that in each task.
+        """
         sc = self.spark.sparkContext
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(self.path("_checkpoints"))
-        return df.checkpoint(eager=True)
-
+        before = self.spark.conf.get(ARROW_BYTES)
+        self.spark.conf.set(ARROW_BYTES, str(STORED_BATCH))
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            self.spark.conf.set(ARROW_BYTES, before)
 
     def release(self) -> None:
         """Frees the shuffle files of results that nothing refers to any more.
