@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import accumulate
 
@@ -32,7 +33,7 @@ CHUNK = 1 << 15
 AHEAD = 256
 SPACE = "▁"
 UNITS = r" *[^ \n]+|\n| +"
-CACHED_WORDS = 250_000  # about 50 MB in each Python worker, which keeps them between jobs
+CACHED_WORDS = 250_000  # about 50 MB in each task
 
 
 class PieceModel:
@@ -92,6 +93,17 @@ def _model(model_file: str) -> PieceModel:
     return PieceModel(model_file)
 
 
+@contextmanager
+def _loaded(model_file: str) -> Iterator[PieceModel]:
+    """The model for one task.  Python workers outlive their tasks, so they keep the
+    model but not the words that it met."""
+    model = _model(model_file)
+    try:
+        yield model
+    finally:
+        model.encode.forget()
+
+
 def _spaced(text: str | None) -> str:
     """The text as the model reads it: its space mark is a space, and one leads."""
     return " " + text.replace(SPACE, " ") if text else ""
@@ -110,20 +122,20 @@ def _encoded(block: pa.RecordBatch, ids: list[np.ndarray], model: PieceModel) ->
 
 def _whole(model_file: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _model(model_file)
-        for block in blocks(batches, "text", 1 << 20):
-            yield _encoded(block, [model.encode(_spaced(t)) for t in block.column("text").to_pylist()], model)
+        with _loaded(model_file) as model:
+            for block in blocks(batches, "text", 1 << 20):
+                yield _encoded(block, [model.encode(_spaced(t)) for t in block.column("text").to_pylist()], model)
 
     return encode
 
 
 def _transfers(model_file: str, chunk: int):
     def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _model(model_file)
-        for batch in batches:
-            matrices = [model.transfer(t, min(chunk, len(t))).tobytes() for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("text_key"), batch.column("part"), pa.array(matrices, pa.binary())],
-                                             ["text_key", "part", "matrix"])
+        with _loaded(model_file) as model:
+            for batch in batches:
+                matrices = [model.transfer(t, min(chunk, len(t))).tobytes() for t in batch.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch.column("text_key"), batch.column("part"), pa.array(matrices, pa.binary())],
+                                                 ["text_key", "part", "matrix"])
 
     return transfer
 
@@ -140,11 +152,11 @@ def _entry_states(parts: pd.DataFrame) -> pd.DataFrame:
 
 def _backtrace(model_file: str, chunk: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _model(model_file)
-        for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in ("text", "entry", "exit")))
-            ids = [model.encode(t[entry:chunk + end]) for t, entry, end in rows]
-            yield pa.RecordBatch.from_arrays([batch.column("text_key"), batch.column("part"), _lists(ids)], ["text_key", "part", "ids"])
+        with _loaded(model_file) as model:
+            for batch in batches:
+                rows = zip(*(batch.column(c).to_pylist() for c in ("text", "entry", "exit")))
+                ids = [model.encode(t[entry:chunk + end]) for t, entry, end in rows]
+                yield pa.RecordBatch.from_arrays([batch.column("text_key"), batch.column("part"), _lists(ids)], ["text_key", "part", "ids"])
 
     return encode
 
@@ -154,14 +166,14 @@ def _assembled(model_file: str):
     only within a word longer than the look-ahead, is encoded again in one piece."""
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _model(model_file)
-        for block in blocks(batches, "text", 1 << 20):
-            ids = []
-            for text, parts in zip(block.column("text").to_pylist(), block.column("parts").to_pylist()):
-                parts = [np.array(p["ids"], "<u4") for p in parts if p["ids"]]
-                sound = all(model.joins(int(a[-1]), int(b[0])) for a, b in zip(parts, parts[1:]))
-                ids.append(np.concatenate(parts) if sound else model.encode(_spaced(text)))
-            yield _encoded(block, ids, model)
+        with _loaded(model_file) as model:
+            for block in blocks(batches, "text", 1 << 20):
+                ids = []
+                for text, parts in zip(block.column("text").to_pylist(), block.column("parts").to_pylist()):
+                    parts = [np.array(p["ids"], "<u4") for p in parts if p["ids"]]
+                    sound = all(model.joins(int(a[-1]), int(b[0])) for a, b in zip(parts, parts[1:]))
+                    ids.append(np.concatenate(parts) if sound else model.encode(_spaced(text)))
+                yield _encoded(block, ids, model)
 
     return assemble
 

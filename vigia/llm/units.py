@@ -50,6 +50,11 @@ class UnitEncoder(dict):
             raise OddSpacing
         return self._learn(word)
 
+    def forget(self) -> None:
+        """Empties the cache."""
+        self.clear()
+        self.bare.clear()
+
     def _plain(self, word: str) -> bool:
         return word.isalpha() or bool(word) and not (word[0].isspace() or word[-1].isspace() or self.whole(word))
 
