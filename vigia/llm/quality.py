@@ -17,6 +17,7 @@ FREQUENCIES = 256
 WIDTH = 3.0
 RIDGE = 1e-3
 BINS = 500
+ADDING_TASKS = 16  # add up the partitions' sums before one task does
 
 
 def statistics(texts: pa.Array) -> np.ndarray:
@@ -66,6 +67,15 @@ def fourier(stats: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarra
     return np.hstack([waves, np.ones((len(stats), 1))])
 
 
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each task, the total of its rows."""
+    total = None
+    for part in (part for batch in batches for part in batch.column("sums").to_pylist()):
+        total = np.frombuffer(part) if total is None else total + np.frombuffer(part)
+    if total is not None:
+        yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+
+
 def _summed(rows: DataFrame, terms: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | None:
     """Sum of ``terms(statistics, labels)`` over all partitions, added up on the executors."""
 
@@ -79,8 +89,11 @@ def _summed(rows: DataFrame, terms: Callable[[np.ndarray, np.ndarray], np.ndarra
         if total is not None:
             yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
 
-    sums = rows.mapInArrow(partial, "sums binary").rdd.map(lambda r: np.frombuffer(r["sums"]))
-    return None if sums.isEmpty() else sums.treeReduce(np.add)
+    sums = rows.mapInArrow(partial, "sums binary")
+    for tasks in (ADDING_TASKS, 1):
+        sums = sums.repartition(tasks).mapInArrow(_added, "sums binary")
+    total = sums.first()
+    return None if total is None else np.frombuffer(total["sums"])
 
 
 def _pool(totals: np.ndarray, ones: np.ndarray) -> np.ndarray:
