@@ -15,16 +15,19 @@ ROWS_PER_CELL = 500_000
 SAMPLES_PER_CELL = 8
 
 
-def _splitters(records: DataFrame, cells: int, seed: int) -> list[float]:
+def _splitters(records: DataFrame, cells: int, total: int, seed: int) -> list[float]:
     """Quantile boundaries of a size-weighted key sample.
 
     Each record draws an exponential waiting time at a rate of its size; the
-    shortest waits form a sample in which every draw stands for equal bytes.
+    shortest waits form a sample in which every draw stands for equal bytes.  Waits
+    in which twice the sample is expected are cut off in the scan, so what tasks
+    send on doesn't grow with their number.
     A key that fills more than one quantile gets a range of its own.
     """
     unit = (F.pmod(F.xxhash64(F.lit(seed), "_key", "_tie"), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
-    drawn = (records.select("_key", (-F.log(unit) / F.col("_size")).alias("_wait"))
-             .orderBy("_wait", "_key").limit(cells * SAMPLES_PER_CELL).collect())
+    size = cells * SAMPLES_PER_CELL
+    drawn = (records.select("_key", (-F.log(unit) / F.col("_size")).alias("_wait")).where(F.col("_wait") <= 2 * size / total)
+             .orderBy("_wait", "_key").limit(size).collect())
     keys = sorted(r["_key"] for r in drawn)
     cuts = [keys[i * len(keys) // cells] for i in range(1, cells)] if keys else []
     own = {math.nextafter(a, math.inf) for a, b in zip(cuts, cuts[1:]) if a == b}
@@ -52,7 +55,7 @@ def shard_by_size(records: DataFrame, shards: int, key: str, size: str, tie: str
         F.greatest(F.coalesce(F.col(size).cast("long"), F.lit(1)), F.lit(1)).alias("_size"))
     total, rows = keyed.agg(F.sum("_size"), F.count(F.lit(1))).first()
     cells = max(shards * CELLS_PER_SHARD, math.ceil(rows / ROWS_PER_CELL))
-    cuts = _splitters(keyed, cells, seed) if rows else []
+    cuts = _splitters(keyed, cells, total, seed) if rows else []
     ranged = Bucketizer(splits=[-math.inf, *(cuts or [0.0]), math.inf], inputCol="_key", outputCol="_range").transform(keyed)
 
     share = max(1.0, (total or 1) / cells)
