@@ -1,4 +1,9 @@
-"""Text scores from a hierarchical Pitman-Yor language model over words."""
+"""Text scores from a hierarchical Pitman-Yor language model over words.
+
+Each word has a restaurant of the words seen after it, and all restaurants share one
+parent, which serves single words.  A word pair is a dish in its context's restaurant.
+Pairs travel as codes: 32 bits of the context's hash above 32 bits of the word's.
+"""
 
 from __future__ import annotations
 
@@ -14,12 +19,15 @@ from pyspark.sql import functions as F
 from vigia.llm.words import Words, blocks, counted, mix
 from vigia.session import Workspace, table_path
 
-# Shares of all tokens from which on a word has its own entry in the shared table,
-# opens a restaurant of its own, and a word pair is a dish there.
-WORD_SHARE, CONTEXT_SHARE, PAIR_SHARE = 1e-6, 1e-5, 1e-6
+# Words and pairs from this share of all tokens on are looked up inside the scan, others by a join.
+LOOKUP_SHARE = 1e-6
 DISCOUNT, STRENGTH = 0.75, 1.0
-CHAINS, SWEEPS, BURN_IN = 4, 6, 2
+SWEEPS, BURN_IN = 4, 2
+# Pairs are joined with the texts in so many steps, each of which frees its shuffle files.
+STEPS = 4
 END = np.uint64(0)
+_HALF = np.uint64(32)
+CONTEXT, WORD = "shiftright(code, 32)", "shiftright(shiftleft(code, 32), 32)"
 
 
 def _tokens(w: Words) -> np.ndarray:
@@ -44,130 +52,157 @@ def _before(tokens: np.ndarray) -> np.ndarray:
     return np.concatenate([[END], tokens[:-1]])
 
 
+def _codes(tokens: np.ndarray) -> np.ndarray:
+    """Code of the pair that each token forms with the one before it."""
+    return _before(tokens) >> _HALF << _HALF | tokens >> _HALF
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return counted(np.unique(_codes(_tokens(Words(b.column("text")))), return_counts=True) for b in blocks(batches, "text"))
+
+
+def _seat(sweep: int):
+    """Seats the customers of every dish anew, given the tables of all other dishes.
+
+    A customer opens a table in proportion to ``fresh``, the parent's probability of the
+    dish times the restaurant's weight for new tables.  Customers of a well-filled
+    dish are seated in batches of an eighth of it.
+    """
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng([sweep, TaskContext.get().partitionId()])
+        for batch in batches:
+            n, fresh = batch.column("n").to_numpy(), batch.column("fresh").to_numpy()
+            tables, seated, active = np.ones(len(n)), 1, np.flatnonzero(n > 1)
+            while len(active):
+                step = max(1, seated // 8)
+                new = fresh[active] / (fresh[active] + seated - DISCOUNT * tables[active])
+                tables[active] += rng.binomial(np.minimum(step, n[active] - seated), np.clip(new, 0, 1))
+                seated += step
+                active = active[n[active] > seated]
+            kept = batch.column("kept").to_numpy() + (tables if sweep >= BURN_IN else 0)
+            yield pa.RecordBatch.from_arrays([batch.column("code"), batch.column("n"), pa.array(tables), pa.array(kept)],
+                                             ["code", "n", "tables", "kept"])
+
+    return seat
+
+
+class _Store:
+    """Parquet tables that only this run reads, removed once its result is stored."""
+
+    def __init__(self, spark):
+        self.spark, self.work, self.paths = spark, Workspace(spark), []
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        self.paths.append(self.work.fresh("restaurants"))
+        df.write.parquet(self.paths[-1])
+        self.work.release()
+        return self.spark.read.schema(df.schema).parquet(self.paths[-1])
+
+    def remove(self) -> None:
+        sc = self.spark.sparkContext
+        for path in map(sc._jvm.org.apache.hadoop.fs.Path, self.paths):
+            path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @dataclass
 class Restaurants:
-    """What a scoring task needs: shared counts and probabilities, and those in context.
+    """The seated model.
 
-    ``words`` are sorted hashes with their ``counts`` and shared ``probability``;
-    ``contexts`` are sorted hashes with the weight ``left`` for the shared parent;
-    ``pairs`` are sorted codes (context, word position) with a ``paired`` probability.
+    ``words`` has for each ``key`` its count ``n`` and ``weight``, the log10 probability of
+    the word in the parent plus that of leaving its own restaurant for the parent.
+    ``gains`` has for each pair (``code``, ``n``) the log10 ratio of its probability to
+    the parent's share in it, so a text's score is the sum of its weights and gains.
     """
 
-    words: np.ndarray
-    counts: np.ndarray
-    probability: np.ndarray
-    contexts: np.ndarray
-    left: np.ndarray
-    pairs: np.ndarray
-    paired: np.ndarray
+    words: DataFrame
+    gains: DataFrame
     tokens: int
     types: int
-    discount: float
-    customers: float
+    unseen: float
 
 
-def _seat(context: np.ndarray, word: np.ndarray, n: np.ndarray, followers: np.ndarray, counts: np.ndarray,
-          tokens: int, discount: float, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-    """One Gibbs chain over the seating; sums of predictive probabilities after burn-in.
+def _totals(dishes: DataFrame, tables: str) -> DataFrame:
+    """Tables in the restaurant of each word (``own``) and tables that serve it (``serving``)."""
+    none = F.lit(0.0)
+    return (dishes.select(F.expr(CONTEXT).alias("half"), F.col(tables).alias("own"), none.alias("serving"))
+            .unionAll(dishes.select(F.expr(WORD).alias("half"), none, F.col(tables)))
+            .groupBy("half").agg(F.sum("own").alias("own"), F.sum("serving").alias("serving")))
 
-    Each sweep seats the customers of every dish anew, given the tables of all
-    others: a customer opens a table in proportion to the parent's probability of the
-    dish, which itself follows from the tables that all restaurants sent up.
-    Customers of a well-filled dish are seated in batches of an eighth of it.
-    """
-    rng = np.random.default_rng(seed)
-    tables = np.ones(len(n))
-    kept = np.bincount(context, n, len(followers))
-    sums = [np.zeros(len(n)), np.zeros(len(followers)), np.zeros(len(counts)), 0.0]
-    for sweep in range(SWEEPS):
-        upward = counts - np.bincount(word, n - tables, len(counts))
-        customers = tokens - (n - tables).sum()
-        shared = (upward - discount) / (customers + STRENGTH)
-        opened = STRENGTH + DISCOUNT * np.bincount(context, tables, len(followers))
-        fresh = opened[context] * shared[word]
-        if sweep >= BURN_IN:
-            total = followers + STRENGTH
-            sums[0] += (n - DISCOUNT * tables + fresh) / total[context]
-            others = np.maximum(1 - np.bincount(context, shared[word], len(followers)), 1e-9)
-            sums[1] += ((followers - kept) / others + opened) / total
-            sums[2] += shared
-            sums[3] += customers
-        tables, seated = np.ones(len(n)), 1
-        active = np.flatnonzero(n > 1)
-        while len(active):
-            batch = np.minimum(max(1, seated // 8), n[active] - seated).astype(np.int64)
-            new = fresh[active] / (fresh[active] + seated - DISCOUNT * tables[active])
-            tables[active] += rng.binomial(batch, np.clip(new, 0, 1))
-            seated += max(1, seated // 8)
-            active = active[n[active] > seated]
-    return tuple(s / (SWEEPS - BURN_IN) for s in sums)
-
-
-def fit_restaurants(docs: DataFrame) -> tuple[Restaurants, DataFrame]:
-    """Learns the model from all ``docs`` and returns it with the counts of all words.
-
-    A context restaurant serves the words seen after one word; all restaurants share
-    one parent, which serves single words.  Words and pairs below a fixed share of
-    the corpus are left to the parent, so at most a million of either are held
-    however large the corpus is.  Independent chains run as Spark tasks.
+
+def fit_restaurants(docs: DataFrame, store: _Store) -> Restaurants:
+    """Learns the model from every word and word pair of ``docs``, however rare.
+
+    Gibbs sweeps run as joins: each dish meets the table totals of its context and of
+    its word, and its customers are seated anew.  So no task holds a whole restaurant, and
+    frequent contexts are spread over all tasks.  A pair seen once always has one table and is
+    only counted.  Probabilities follow from the tables averaged over the sweeps after burn-in.
     """
-    spark, work = docs.sparkSession, Workspace(docs.sparkSession)
-    words = work.checkpoint(docs.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    count = lambda f, key: docs.mapInArrow(f, f"{key} long, n long").groupBy(key).agg(F.sum("n").alias("n"))
+    words = store(count(_count_words, "key"))
+    pairs = store(count(lambda b: (x.rename_columns(["code", "n"]) for x in _count_pairs(b)), "code"))
     tokens, types, once, twice = words.agg(F.sum("n"), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     tokens = tokens or 0
     discount = min(max(once / (once + 2 * twice) if once else 0.5, 0.1), 0.9)
 
-    frequent = words.where(F.col("n") >= WORD_SHARE * tokens).toArrow()
-    keys, counts = frequent.column("key").to_numpy().view(np.uint64), frequent.column("n").to_numpy().astype(float)
-    keys, counts = keys[order := np.argsort(keys)], counts[order]
-    regular = np.flatnonzero(counts >= CONTEXT_SHARE * tokens)
-    table = spark.sparkContext.broadcast(keys[regular])
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for block in blocks(batches, "text"):
-                own = _tokens(Words(block.column("text")))
-                at = _find(table.value, own)
-                before = np.concatenate([_find(table.value, np.array([END])), at[:-1]])
-                both = (at >= 0) & (before >= 0)
-                yield np.unique((before[both] << 32 | at[both]).astype(np.uint64), return_counts=True)
-
-        return counted(parts())
-
-    pairs = (docs.mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= PAIR_SHARE * tokens).toArrow())
-    codes, n = pairs.column("key").to_numpy(), pairs.column("n").to_numpy().astype(float)
-    codes, n = codes[order := np.argsort(codes)], n[order]
-    context, word = codes >> 32, regular[codes & 0xFFFFFFFF] if len(codes) else codes
-    held = spark.sparkContext.broadcast((context, word, n, counts[regular], counts, tokens, discount))
-
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for seed in (x for batch in batches for x in batch.column("id").to_pylist()):
-            sums = _seat(*held.value, seed)
-            yield pa.RecordBatch.from_pydict({"sums": [np.concatenate([*sums[:3], [sums[3]]]).tobytes()]})
-
-    chains = spark.range(CHAINS, numPartitions=CHAINS).mapInArrow(chain, "sums binary").collect()
-    mean = np.mean([np.frombuffer(r["sums"]) for r in chains], 0)
-    paired, left, shared, customers = np.split(mean, np.cumsum([len(n), len(regular), len(counts)]))
-    return Restaurants(keys, counts, shared, keys[regular], left, (context << 32 | word).astype(np.uint64), paired,
-                       tokens, types, discount, float(customers[0])), words
-
-
-def _scorer(model):
+    single = pairs.where("n = 1").withColumn("tables", F.lit(1.0))
+    alone = store(_totals(single, "tables"))
+    repeated = pairs.where("n > 1").select("code", "n", F.lit(1.0).alias("tables"), F.lit(0.0).alias("kept"))
+
+    def totals(tables: str) -> tuple[DataFrame, float]:
+        both = store(alone.unionAll(_totals(repeated, tables)).groupBy("half")
+                     .agg(F.sum("own").alias("own"), F.sum("serving").alias("serving")))
+        return both, (both.agg(F.sum("serving")).first()[0] or 0.0) + STRENGTH
+
+    def with_fresh(dishes: DataFrame, both: DataFrame, room: float) -> DataFrame:
+        """Adds the weight that new tables have for each dish."""
+        context = both.select(F.col("half").alias("context"), (STRENGTH + DISCOUNT * F.col("own")).alias("opening"))
+        word = both.select(F.col("half").alias("word"), ((F.col("serving") - discount) / room).alias("shared"))
+        return (dishes.withColumn("context", F.expr(CONTEXT)).join(context, "context").drop("context")
+                .withColumn("word", F.expr(WORD)).join(word, "word").drop("word")
+                .withColumn("fresh", F.col("opening") * F.col("shared")).drop("opening", "shared"))
+
+    for sweep in range(SWEEPS):
+        repeated = store(with_fresh(repeated, *totals("tables")).mapInArrow(
+            _seat(sweep), "code long, n long, tables double, kept double"))
+    repeated = repeated.withColumn("tables", F.col("kept") / (SWEEPS - BURN_IN)).drop("kept")
+    both, room = totals("tables")
+    weight = (F.log10((STRENGTH + DISCOUNT * F.col("own")) / (F.col("n") + STRENGTH))
+              + F.log10((F.col("serving") - discount) / room))
+    words = store(words.withColumn("half", F.shiftright("key", 32)).join(both, "half").select("key", "n", weight.alias("weight")))
+    gain = F.log10(1 + (F.col("n") - DISCOUNT * F.col("tables")) / F.col("fresh")).cast("float")
+    parts = [store(with_fresh(dishes, both, room).select("code", "n", gain.alias("gain")))
+             for dishes in [repeated, *(single.where(_step() == i) for i in range(STEPS))]]
+    gains = parts[0]
+    for part in parts[1:]:
+        gains = gains.unionAll(part)
+    return Restaurants(words, gains, tokens, types, min(max(STRENGTH + discount * types, 1e-9) / room, 1.0))
+
+
+def _step() -> Column:
+    return F.col("code").bitwiseAND(F.lit(STEPS - 1))
+
+
+def _lookup(rows: DataFrame, key: str, *values: str):
+    """A broadcast table sorted by ``key``, of rows that hold a fixed share of all tokens each."""
+    table = rows.select(key, *values).toArrow()
+    keys = table.column(key).to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return rows.sparkSession.sparkContext.broadcast((keys[order], *(table.column(v).to_numpy()[order].astype(float) for v in values)))
+
+
+def _word_rows(words, pairs):
+    """Sums over the frequent words and pairs of each text, and a row for each of its rare words."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m: Restaurants = model.value
+        (keys, counts, weights), (codes, gains) = words.value, pairs.value
         row = TaskContext.get().partitionId() << 40
         for block in blocks(batches, "text"):
             w = Words(block.column("text"))
             tokens = _tokens(w)
             text = np.repeat(np.arange(len(w)), np.diff(w.bounds) + 1)
-            at, context = _find(m.words, tokens), _find(m.contexts, _before(tokens))
-            pair = np.where((at >= 0) & (context >= 0), _find(m.pairs, (np.maximum(context, 0) << 32 | np.maximum(at, 0)).astype(np.uint64)), -1)
+            at = _find(keys, tokens)
             known = at >= 0
-            score = np.where(context >= 0, np.log10(np.append(m.left, 1.0))[context], 0)  # what is left for the parent
-            score = score + np.where(known, np.log10(np.append(m.probability, 1.0))[at], 0)
-            score = np.where(pair >= 0, np.log10(np.append(m.paired, 1.0))[pair], score)
-            base = np.where(known, np.log10(np.append(m.counts, 0.0)[at] + 1), 0)
+            base = np.where(known, np.log10(np.append(counts, 0.0)[at] + 1), 0)
+            score = np.append(weights, 0.0)[at] + np.append(gains, 0.0)[_find(codes, _codes(tokens))]
             per_text = lambda v: np.bincount(text, v, len(w))
             rest = np.flatnonzero(~known)
             order = rest[np.lexsort((tokens[rest], text[rest]))]
@@ -176,18 +211,34 @@ def _scorer(model):
             rare = order[new]
             ids = row + np.arange(len(w))
             zero, none = np.zeros(len(rare)), np.zeros(len(w), np.int64)
+            both = lambda c: pa.concat_arrays([block.column(c), block.column(c).take(pa.array(text[rare]))])
             # One row for each text, dealt by its own number, and one for each of its rare words.
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([ids, ids[text[rare]]])), pa.concat_arrays([block.column("doc_id"), block.column("doc_id").take(pa.array(text[rare]))]),
+                pa.array(np.concatenate([ids, ids[text[rare]]])), both("doc_id"), both("digest"),
                 pa.array(np.concatenate([mix(ids.astype(np.uint64)), tokens[rare]]).view(np.int64)), pa.array(np.concatenate([none, times])),
                 pa.array(np.concatenate([np.diff(w.bounds) + 1, zero.astype(np.int64)])), pa.array(np.concatenate([per_text(known), zero]).astype(np.int64)),
                 pa.array(np.concatenate([per_text(base), zero])), pa.array(np.concatenate([per_text(score), zero])),
-            ], ["row", "doc_id", "key", "n", "n_tokens", "n_known", "base", "score"])
+            ], ["row", "doc_id", "digest", "key", "n", "n_tokens", "n_known", "base", "score"])
             row += len(w)
 
     return score
 
 
+def _pair_rows(pairs, step: int):
+    """A row for each rare pair in each text, of those that belong to ``step``."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            w = Words(block.column("text"))
+            codes = _codes(_tokens(w))
+            digest = np.repeat(block.column("digest").to_numpy(), np.diff(w.bounds) + 1)
+            own = (codes & np.uint64(STEPS - 1)) == step
+            codes, digest = codes[own], digest[own]
+            rare = _find(pairs.value[0], codes) < 0
+            yield pa.RecordBatch.from_arrays([pa.array(codes[rare].view(np.int64)), pa.array(digest[rare])], ["code", "digest"])
+
+    return rows
+
+
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """Log10 probability of each text, from a model of the rows where ``learn`` holds.
 
@@ -196,28 +247,43 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     ``perplexity``.  A word never seen counts as the event "a new word", whose
     probability the model has from its open tables; the base treats it as one more word.
 
-    Frequent words and pairs are looked up in a table of bounded size inside the scan;
-    rare ones are joined with the counts.  NULL and empty texts are one end.  Without
+    Frequent words and pairs are looked up in tables of bounded size inside the scan;
+    all others are joined with the model.  NULL and empty texts are one end.  Without
     any text to learn from, every token is certain to be new.
     """
-    fitted, words = fit_restaurants(docs.where(learn).select("text"))
-    model = docs.sparkSession.sparkContext.broadcast(fitted)
-    rows = docs.select("doc_id", "text").mapInArrow(
-        _scorer(model), "row long, doc_id long, key long, n long, n_tokens long, n_known long, base double, score double")
+    store = _Store(docs.sparkSession)
+    model = fit_restaurants(docs.where(learn).select("text"), store)
+    often = F.col("n") >= LOOKUP_SHARE * model.tokens
+    words, pairs = _lookup(model.words.where(often), "key", "n", "weight"), _lookup(model.gains.where(often), "code", "gain")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
     seen = F.coalesce(F.col("times"), F.lit(0))
-    room = fitted.customers + STRENGTH
-    unseen = max(STRENGTH + fitted.discount * fitted.types, 1e-9) / room
-    chance = F.when(seen > 0, (seen - fitted.discount) / room).otherwise(min(unseen, 1.0))
-    total = fitted.tokens + fitted.types + 1
-    return (rows.join(words.select("key", F.col("n").alias("times")), "key", "left")
-            .groupBy("row").agg(
-                F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-                F.sum(F.col("n_known") + F.when(seen > 0, F.col("n")).otherwise(0)).alias("n_known"),
-                F.sum(F.col("base") + F.col("n") * F.log10(seen + 1)).alias("base"),
-                F.sum(F.col("score") + F.col("n") * F.log10(chance)).alias("score"))
-            .select("doc_id", "n_tokens", "n_known", F.lit(fitted.tokens).cast("long").alias("train_tokens"),
-                    (F.col("base") - F.col("n_tokens") * float(np.log10(total))).alias("base_score"), "score",
-                    F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity")))
+    total = model.tokens + model.types + 1
+    rows = store(texts.mapInArrow(_word_rows(words, pairs), "row long, doc_id long, digest long, key long, n long, n_tokens long, "
+                                                            "n_known long, base double, score double")
+                 .join(model.words.select("key", F.col("n").alias("times"), "weight"), "key", "left")
+                 .groupBy("row").agg(
+                     F.max("doc_id").alias("doc_id"), F.max("digest").alias("digest"), F.sum("n_tokens").alias("n_tokens"),
+                     F.sum(F.col("n_known") + F.when(seen > 0, F.col("n")).otherwise(0)).alias("n_known"),
+                     F.sum(F.col("base") + F.col("n") * F.log10(seen + 1)).alias("base"),
+                     F.sum(F.col("score") + F.col("n") * F.coalesce("weight", F.lit(float(np.log10(model.unseen))))).alias("score")))
+    gained = None
+    for step in range(STEPS):
+        part = store(texts.select("text", "digest").mapInArrow(_pair_rows(pairs, step), "code long, digest long")
+                     .join(model.gains.where(~often & (_step() == step)).select("code", "gain"), "code")
+                     .groupBy("digest").agg(F.sum("gain").alias("gain")))
+        gained = part if gained is None else gained.unionAll(part)
+    # Copies of a text add up under its digest, each with the same pairs.
+    gained = (gained.groupBy("digest").agg(F.sum("gain").alias("gain"))
+              .join(rows.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")), "digest")
+              .select("digest", (F.col("gain") / F.col("copies")).alias("gain")))
+    score = F.col("score") + F.coalesce("gain", F.lit(0.0))
+    result = store.work.checkpoint(
+        rows.join(gained, "digest", "left")
+        .select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                (F.col("base") - F.col("n_tokens") * float(np.log10(total))).alias("base_score"), score.alias("score"),
+                F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity")))
+    store.remove()
+    return result
 
 
 def run_text_scores(spark, tables_dir: str) -> DataFrame:
