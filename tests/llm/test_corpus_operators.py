@@ -3,8 +3,11 @@
 All texts, labels and conversations here are made up for the tests.
 """
 
+import math
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -139,6 +142,25 @@ def test_language_model_beats_word_frequencies(spark):
     assert pitman_yor.score_texts(rows, F.lit(False)).count() == 125
 
 
+def test_text_scores_count_like_brute_force_and_know_rare_pairs(spark):
+    draw, common = random.Random(8), prose(70, 40).split()
+    texts = [" ".join(draw.choices(common, k=50)) for _ in range(80)]
+    texts[1] = texts[0]
+    rows = docs(spark, texts + ODD)
+    scored = {r["doc_id"]: r for r in pitman_yor.score_texts(rows, F.col("doc_id") != 5).collect()}
+    tokens = [re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None] for t in texts + ODD]
+    seen = Counter(t for i, text in enumerate(tokens) if i != 5 for t in text)
+    room = math.log10(sum(seen.values()) + len(seen) + 1)
+    assert len(scored) == len(tokens)
+    for i, text in enumerate(tokens):
+        assert (scored[i]["n_tokens"], scored[i]["n_known"]) == (len(text), sum(t in seen for t in text))
+        assert scored[i]["base_score"] == pytest.approx(sum(math.log10(seen[t] + 1) - room for t in text))
+        assert scored[i]["score"] < 0
+    assert scored[0]["score"] == pytest.approx(scored[1]["score"])
+    once = [scored[i]["score"] for i in range(2, 80) if i != 5]
+    assert scored[0]["score"] > max(once) and scored[5]["score"] < min(once)
+
+
 def test_perplexity_rules_reject_another_script_and_count_repeats(spark):
     line = prose(2, 12)
     texts = [prose(i, 120) for i in range(60)] + [" ".join("".join(random.Random(i * 99 + j).choices("QXZ#%*", k=7)) for j in range(150)) for i in range(1)]
