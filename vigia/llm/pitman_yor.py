@@ -87,7 +87,7 @@ def _seat(sweep: int):
 
 
 class _Store:
-    """Parquet tables that only this run reads, removed once its result is stored."""
+    """Parquet tables that only this run reads, removed when it ends or fails."""
 
     def __init__(self, spark):
         self.spark, self.work, self.paths = spark, Workspace(spark), []
@@ -98,7 +98,10 @@ class _Store:
         self.work.release()
         return self.spark.read.schema(df.schema).parquet(self.paths[-1])
 
-    def remove(self) -> None:
+    def __enter__(self) -> _Store:
+        return self
+
+    def __exit__(self, *error) -> None:
         sc = self.spark.sparkContext
         for path in map(sc._jvm.org.apache.hadoop.fs.Path, self.paths):
             path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
@@ -251,39 +254,37 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     all others are joined with the model.  NULL and empty texts are one end.  Without
     any text to learn from, every token is certain to be new.
     """
-    store = _Store(docs.sparkSession)
-    model = fit_restaurants(docs.where(learn).select("text"), store)
-    often = F.col("n") >= LOOKUP_SHARE * model.tokens
-    words, pairs = _lookup(model.words.where(often), "key", "n", "weight"), _lookup(model.gains.where(often), "code", "gain")
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
-    seen = F.coalesce(F.col("times"), F.lit(0))
-    total = model.tokens + model.types + 1
-    rows = store(texts.mapInArrow(_word_rows(words, pairs), "row long, doc_id long, digest long, key long, n long, n_tokens long, "
-                                                            "n_known long, base double, score double")
-                 .join(model.words.select("key", F.col("n").alias("times"), "weight"), "key", "left")
-                 .groupBy("row").agg(
-                     F.max("doc_id").alias("doc_id"), F.max("digest").alias("digest"), F.sum("n_tokens").alias("n_tokens"),
-                     F.sum(F.col("n_known") + F.when(seen > 0, F.col("n")).otherwise(0)).alias("n_known"),
-                     F.sum(F.col("base") + F.col("n") * F.log10(seen + 1)).alias("base"),
-                     F.sum(F.col("score") + F.col("n") * F.coalesce("weight", F.lit(float(np.log10(model.unseen))))).alias("score")))
-    gained = None
-    for step in range(STEPS):
-        part = store(texts.select("text", "digest").mapInArrow(_pair_rows(pairs, step), "code long, digest long")
-                     .join(model.gains.where(~often & (_step() == step)).select("code", "gain"), "code")
-                     .groupBy("digest").agg(F.sum("gain").alias("gain")))
-        gained = part if gained is None else gained.unionAll(part)
-    # Copies of a text add up under its digest, each with the same pairs.
-    gained = (gained.groupBy("digest").agg(F.sum("gain").alias("gain"))
-              .join(rows.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")), "digest")
-              .select("digest", (F.col("gain") / F.col("copies")).alias("gain")))
-    score = F.col("score") + F.coalesce("gain", F.lit(0.0))
-    result = store.work.checkpoint(
-        rows.join(gained, "digest", "left")
-        .select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-                (F.col("base") - F.col("n_tokens") * float(np.log10(total))).alias("base_score"), score.alias("score"),
-                F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity")))
-    store.remove()
-    return result
+    with _Store(docs.sparkSession) as store:
+        model = fit_restaurants(docs.where(learn).select("text"), store)
+        often = F.col("n") >= LOOKUP_SHARE * model.tokens
+        words, pairs = _lookup(model.words.where(often), "key", "n", "weight"), _lookup(model.gains.where(often), "code", "gain")
+        texts = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
+        seen = F.coalesce(F.col("times"), F.lit(0))
+        total = model.tokens + model.types + 1
+        rows = store(texts.mapInArrow(_word_rows(words, pairs), "row long, doc_id long, digest long, key long, n long, n_tokens long, "
+                                                                "n_known long, base double, score double")
+                     .join(model.words.select("key", F.col("n").alias("times"), "weight"), "key", "left")
+                     .groupBy("row").agg(
+                         F.max("doc_id").alias("doc_id"), F.max("digest").alias("digest"), F.sum("n_tokens").alias("n_tokens"),
+                         F.sum(F.col("n_known") + F.when(seen > 0, F.col("n")).otherwise(0)).alias("n_known"),
+                         F.sum(F.col("base") + F.col("n") * F.log10(seen + 1)).alias("base"),
+                         F.sum(F.col("score") + F.col("n") * F.coalesce("weight", F.lit(float(np.log10(model.unseen))))).alias("score")))
+        gained = None
+        for step in range(STEPS):
+            part = store(texts.select("text", "digest").mapInArrow(_pair_rows(pairs, step), "code long, digest long")
+                         .join(model.gains.where(~often & (_step() == step)).select("code", "gain"), "code")
+                         .groupBy("digest").agg(F.sum("gain").alias("gain")))
+            gained = part if gained is None else gained.unionAll(part)
+        # Copies of a text add up under its digest, each with the same pairs.
+        gained = (gained.groupBy("digest").agg(F.sum("gain").alias("gain"))
+                  .join(rows.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")), "digest")
+                  .select("digest", (F.col("gain") / F.col("copies")).alias("gain")))
+        score = F.col("score") + F.coalesce("gain", F.lit(0.0))
+        return store.work.checkpoint(
+            rows.join(gained, "digest", "left")
+            .select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                    (F.col("base") - F.col("n_tokens") * float(np.log10(total))).alias("base_score"), score.alias("score"),
+                    F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity")))
 
 
 def run_text_scores(spark, tables_dir: str) -> DataFrame:
