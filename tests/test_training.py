@@ -56,6 +56,21 @@ def test_grouped_weight_sums_match_direct_collection(spark):
         assert a["val_loss"] == pytest.approx(b["val_loss"], rel=1e-9)
 
 
+@pytest.mark.parametrize("fan_in", [2, 64])
+def test_each_epoch_sends_one_weight_vector_to_the_driver(spark, monkeypatch, fan_in):
+    samples = forecast.training_samples(_panel(spark, entities=24), all_windows=True).cache()
+    collect, received = type(samples).collect, []
+
+    def counted(df):
+        rows = collect(df)
+        received.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(type(samples), "collect", counted)
+    fit(samples, TrainConfig(arch=MULTISTEP, epochs=2, samples_per_partition=64, reduce_fan_in=fan_in))
+    assert received == [1, 1, 1]
+
+
 def test_weights_do_not_depend_on_how_the_samples_arrive(spark):
     samples = forecast.training_samples(_panel(spark, entities=24), all_windows=True).cache()
     config = TrainConfig(arch=MULTISTEP, epochs=2, seed=4, samples_per_partition=64)

@@ -5,10 +5,10 @@ target, validation flag) is hash-partitioned on the position and cached.
 Each epoch is one Spark job: every partition receives the broadcast weights
 and optimiser slots, scores its validation samples with the incoming
 weights, then runs mini-batch updates over its own training samples and
-returns its updated weights multiplied by its sample count.  These are first
-summed in ``reduce_fan_in`` groups on the executors, so the driver receives at
-most that many weight vectors.  The
-driver divides the sum by the sample count (parameter averaging, as in
+returns its updated weights multiplied by its sample count.  These are
+summed on the executors, beyond ``reduce_fan_in`` partitions in that many groups
+first, so the driver receives one weight vector an epoch, however many samples
+there are.  The driver divides the sum by the sample count (parameter averaging, as in
 Zinkevich et al. 2010 and McMahan et al. 2017) and decides on early stopping
 from the validation loss.  Only weights and metric totals reach the driver;
 samples never leave the executors.
@@ -66,7 +66,7 @@ def _add_stats(pdf: pd.DataFrame) -> pd.DataFrame:
     for b in pdf["blob"]:
         v = np.frombuffer(b, dtype=np.float64)
         blob = v.copy() if blob is None else blob + v
-    row = {k: pdf[k].sum() for k in _SUMS}
+    row = {k: sum(pdf[k].tolist()) for k in _SUMS}
     row.update(part=int(pdf["part"].min()), batches=int(pdf["batches"].max()),
                blob=blob.tobytes() if blob is not None else b"")
     return pd.DataFrame([row])
@@ -158,9 +158,10 @@ def fit(samples: DataFrame, config: TrainConfig, output_bias: np.ndarray | None
             train = epoch <= config.epochs
             bstate = sc.broadcast({"params": params, "slots": slots, "t": t})
             stats = data.mapInPandas(_epoch_fn(bstate, config, epoch, train), _STATS_SCHEMA)
-            stats = (stats.withColumn("_g", F.col("part") % F.lit(config.reduce_fan_in)).groupBy("_g")
-                     .applyInPandas(lambda pdf: _add_stats(pdf.drop(columns="_g")), _STATS_SCHEMA))
-            rows = sorted(stats.collect(), key=lambda r: r["part"])
+            if parts > config.reduce_fan_in:
+                stats = (stats.withColumn("_g", F.col("part") % F.lit(config.reduce_fan_in)).groupBy("_g")
+                         .applyInPandas(lambda pdf: _add_stats(pdf.drop(columns="_g")), _STATS_SCHEMA))
+            rows = stats.groupBy().applyInPandas(_add_stats, _STATS_SCHEMA).collect()
             bstate.unpersist()
             val_elems = sum(r["val_elems"] for r in rows)
             if pending is not None:
