@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vigia.llm import chat, decontamination, near_duplicates, passages, perplexity_rules, pieces, pitman_yor, quality, sharding
 from vigia.llm.components import connected_components
-from vigia.llm.token_records import masked_crc32c, read_token_records, write_token_records
+from vigia.llm.token_records import masked_crc32c, read_token_records, text_encoder, write_token_records
 from vigia.session import Workspace
 
 DOCS = "doc_id long, text string, lang string, text_key string, n_words string, _row int"
@@ -233,6 +233,19 @@ def test_token_records_round_trip_and_detect_damage(spark, tokenizers):
     assert hex(masked_crc32c(np.frombuffer(b"12345678", "<u2"), [4])[0]) == "0xa3b7abe7"
 
 
+def test_words_are_encoded_once_whatever_marks_follow(tokenizers):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    encode = text_encoder(tokenizer)
+    asked, inner = [], encode.encode
+    encode.encode = lambda unit: asked.append(unit) or inner(unit)
+    text = "a word word!! word?' word's été### été_ x1## word.\nword!! ²$$ ''s"
+    assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert asked.count(" word") == asked.count(" été") == 1
+    assert not {" word!!", " word?'", " été###", " été_"} & set(asked)
+
+
 def test_split_documents_encode_as_the_library_does(spark, tokenizers):
     from sentencepiece import SentencePieceProcessor
 

@@ -10,9 +10,12 @@ single records can be read in any order.
 
 from __future__ import annotations
 
+import os
+import string
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,7 @@ UNITS = r" ?\S*[^\W\d_](?=[.,](?:\s|\Z))|[.,](?=\s|\Z)| ?\S+|\s+(?!\S)|\s+"
 # White space to Python but not to the tokenizer.
 SEPARATORS = "[\x1c-\x1f]"
 NO_ID = -(1 << 63)
+KEPT_WORDS = 500_000  # about 100 MB in each Python worker
 _STEP = 256
 
 
@@ -99,17 +103,23 @@ def text_encoder(tokenizer) -> Callable[[str], np.ndarray]:
             return [t.id for t in tokenizer.model.tokenize(written)]
         return tokenizer.encode(u, add_special_tokens=False).ids
 
-    return UnitEncoder(UNITS, unit, SEPARATORS, marks=",.")
+    return UnitEncoder(UNITS, unit, SEPARATORS, marks=string.punctuation, cached=KEPT_WORDS)
+
+
+@lru_cache(maxsize=1)
+def _loaded(tokenizer_file: str, changed: int) -> tuple[Callable[[str], np.ndarray], np.dtype]:
+    """The encoder and the type of its ids, kept between the tasks of a Python worker so
+    that later ones find their frequent words encoded."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    return text_encoder(tokenizer), np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
 
 def _writer(folder: str, tokenizer_file: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        encode = text_encoder(tokenizer)
-        kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        encode, kind = _loaded(tokenizer_file, os.stat(tokenizer_file).st_mtime_ns)
         store, root = fs.FileSystem.from_uri(folder)
         task = TaskContext.get()
         name, attempt = f"{root}/part-{task.partitionId():06d}", f".{task.taskAttemptId()}"
@@ -199,8 +209,6 @@ def run_token_records(spark, tables_dir: str, tokenizer_file: str | None = None)
 
     ``tokenizer_file`` defaults to ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
     """
-    import os
-
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = Workspace.for_tables(spark, tables_dir).path(f"token_records/{uuid.uuid4().hex}")
     docs = spark.read.parquet(table_path(tables_dir, "documents"))

@@ -21,8 +21,8 @@ class UnitEncoder(dict):
     Maps a word to the ids of a space and that word.  ``encode`` turns one unit
     into ids; every character must fall into some unit.  A text is cut at its
     spaces if each stands between two other characters, else by the pattern.  Texts
-    with a match of ``whole`` are not cut at all.  ``marks`` are characters that are
-    tokens of their own after a word's last letter.  Once the cache is full it takes
+    with a match of ``whole`` are not cut at all.  A run of ``marks`` that ends a word of
+    letters must be a unit of its own.  Once the cache is full it takes
     no more words, so memory is bounded; frequent words are in it by then.
     """
 
@@ -61,8 +61,8 @@ class UnitEncoder(dict):
     def _learn(self, word: str) -> bytes:
         if word.isalpha():
             ids = self._ids(" " + word)
-        elif word[-1:] in self.marks and word[:-1].isalpha():
-            ids = (self.get(word[:-1]) or self._learn(word[:-1])) + self._bare(word[-1])
+        elif (stem := word.rstrip(self.marks)).isalpha():
+            ids = (self.get(stem) or self._learn(stem)) + self._bare(word[len(stem):])
         else:
             units = self.units(" " + word)
             ids = self._ids(units[0]) if len(units) == 1 else self._by_units(units)
