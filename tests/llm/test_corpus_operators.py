@@ -7,15 +7,19 @@ import math
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from vigia.llm import chat, decontamination, near_duplicates, passages, perplexity_rules, pieces, pitman_yor, quality, sharding
 from vigia.llm.components import connected_components
 from vigia.llm.token_records import masked_crc32c, read_token_records, text_encoder, write_token_records
+from vigia.llm.words import groups
 from vigia.session import Workspace
 
 DOCS = "doc_id long, text string, lang string, text_key string, n_words string, _row int"
@@ -53,6 +57,19 @@ def test_near_duplicates_match_brute_force(spark):
     assert kept.columns == docs(spark, []).columns and kept.count() == len(set(group))
 
 
+def test_groups_reach_across_batches():
+    rows = pa.table({"k": [1, 1, 2, 2, 2, 2, 3], "j": [0, 0, 0, 0, 0, 1, 1], "v": range(7)})
+    for size in (1, 2, 3, 7):
+        found = [g["v"].to_pylist() for g in groups(rows.to_batches(size), "k", "j")]
+        assert found == [[0, 1], [2, 3, 4], [5], [6]]
+
+
+def test_text_operators_leave_pandas_out_of_workers():
+    """Workers import an operator's module to run its functions."""
+    code = "import sys, corpus_pipeline; sys.exit('pandas' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", code], env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}).returncode == 0
+
+
 def test_components_reach_through_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7), (3, 2)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))

@@ -6,13 +6,12 @@ import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigia.llm.components import connected_components, tasks_for
-from vigia.llm.words import Words, blocks, mix
+from vigia.llm.words import Words, blocks, groups, mix
 from vigia.operators.joins import bounded_broadcast
 from vigia.session import Workspace, table_path
 
@@ -21,6 +20,7 @@ DEPTHS = (3, 5)
 MINIMA = 128
 SMALL_NODE = 32
 BLOCK_SETS = 512
+BLOCK = ["node", "left", "right"]
 
 
 def _sketcher(width: int):
@@ -65,16 +65,13 @@ def _confirmer(width: int, percent: int):
 
 def _block_links(width: int, percent: int):
     """Links between two blocks of sets, at most one for each outsider and component."""
-    columns = ["a", "b"]
-
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
-        texts = pa.array(rows["text"], pa.string())
-        sets = [np.unique(s) for s in Words(texts).shingles(width)]
+    def links_of(rows: pa.Table) -> list[tuple[int, int]]:
+        sets = [np.unique(s) for s in Words(rows["text"].combine_chunks()).shingles(width)]
         sizes = np.array([len(s) for s in sets])
         _, token = np.unique(np.concatenate(sets), return_inverse=True)
         own = np.repeat(np.arange(len(sets)), sizes)
-        left, right = np.flatnonzero(rows["outsider"]), np.flatnonzero(~rows["outsider"])
-        component, ids = rows["component"].to_numpy(), rows["id"].to_numpy()
+        outsider, component, ids = (rows[c].to_numpy() for c in ("outsider", "component", "id"))
+        left, right = np.flatnonzero(outsider), np.flatnonzero(~outsider)
         links = []
         for i in left:
             has = np.zeros(token.max(initial=0) + 1, bool)
@@ -83,7 +80,12 @@ def _block_links(width: int, percent: int):
             near = right[(100 * shared >= percent * (sizes[i] + sizes[right] - shared)) & (component[right] != component[i])]
             _, first = np.unique(component[near], return_index=True)
             links += [(ids[i], ids[j]) for j in near[first]]
-        return pd.DataFrame(links, columns=columns, dtype="int64")
+        return links
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in groups(batches, *BLOCK):
+            a, b = np.array(links_of(rows), np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return link
 
@@ -173,8 +175,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     few, many = _open_nodes(store, crowded, DEPTHS[-1])
     blocks_ = _facing_blocks(few.unionByName(many))
     texts = texts_of(blocks_.select(F.col("id").alias("doc_id"))).withColumnRenamed("doc_id", "id")
-    more = more.unionByName(blocks_.join(texts, "id").groupBy("node", "left", "right")
-                            .applyInPandas(_block_links(width, percent), "a long, b long"))
+    more = more.unionByName(blocks_.join(texts, "id").repartition(*BLOCK).sortWithinPartitions(*BLOCK)
+                            .mapInArrow(_block_links(width, percent), "a long, b long"))
     more = store(more)
     if more.limit(1).count():
         groups = connected_components(links.unionByName(more))

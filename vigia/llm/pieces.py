@@ -20,13 +20,12 @@ from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigia.llm.units import UnitEncoder
-from vigia.llm.words import blocks
+from vigia.llm.words import blocks, groups
 from vigia.session import Workspace, table_path
 
 CHUNK = 1 << 15
@@ -140,14 +139,15 @@ def _transfers(model_file: str, chunk: int):
     return transfer
 
 
-def _entry_states(parts: pd.DataFrame) -> pd.DataFrame:
+def _entry_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Entry and exit state of each chunk, from the products of all matrices before it."""
-    parts = parts.sort_values("part")
-    matrices = [np.frombuffer(m, np.float32) for m in parts["matrix"]]
-    matrices = [m.reshape(int(len(m) ** 0.5), -1) for m in matrices]
-    products = accumulate(matrices, lambda a, b: (a[:, :, None] + b[None]).max(1))
-    exits = [int(p[0].argmax()) for p in products]
-    return pd.DataFrame({"text_key": parts["text_key"], "part": parts["part"], "entry": [0, *exits[:-1]], "exit": exits})
+    for parts in groups(batches, "text_key"):
+        matrices = [np.frombuffer(m.as_buffer(), np.float32) for m in parts["matrix"]]
+        matrices = [m.reshape(int(len(m) ** 0.5), -1) for m in matrices]
+        products = accumulate(matrices, lambda a, b: (a[:, :, None] + b[None]).max(1))
+        exits = [int(p[0].argmax()) for p in products]
+        states = [pa.array([0, *exits[:-1]], pa.int32()), pa.array(exits, pa.int32())]
+        yield from pa.table([parts["text_key"], parts["part"], *states], ["text_key", "part", "entry", "exit"]).to_batches()
 
 
 def _backtrace(model_file: str, chunk: int):
@@ -199,7 +199,8 @@ def encode_pieces(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataF
              .repartition("text_key", "part"))
     parts = Workspace(docs.sparkSession).checkpoint(parts)
     states = (parts.mapInArrow(_transfers(model_file, chunk), "text_key string, part int, matrix binary")
-              .groupBy("text_key").applyInPandas(_entry_states, "text_key string, part int, entry int, exit int"))
+              .repartition("text_key").sortWithinPartitions("text_key", "part")
+              .mapInArrow(_entry_states, "text_key string, part int, entry int, exit int"))
     pieces = (parts.join(states, ["text_key", "part"])
               .mapInArrow(_backtrace(model_file, chunk), "text_key string, part int, ids array<int>")
               .groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("part", "ids"))).alias("parts")))

@@ -174,8 +174,11 @@ def quality_score(model: QualityModel, text: Column) -> Column:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """``docs`` whose calibrated score is at least ``least``."""
-    return docs.where(quality_score(fit_quality(docs, labels), F.col("text")) >= least)
+    """``docs`` whose calibrated score is at least ``least``.
+
+    They are stored, as that keeps the batches of text that Python workers get small.
+    """
+    return Workspace(docs.sparkSession).checkpoint(docs.where(quality_score(fit_quality(docs, labels), F.col("text")) >= least))
 
 
 def run_quality_scores(spark, tables_dir: str) -> DataFrame:
