@@ -178,6 +178,24 @@ def test_text_scores_count_like_brute_force_and_know_rare_pairs(spark):
     assert scored[0]["score"] > max(once) and scored[5]["score"] < min(once)
 
 
+def test_seating_keeps_only_the_tables_that_scores_need(spark):
+    docs = spark.createDataFrame([("a b a b c a b",), ("c a b a d",)], "text string")
+    with pitman_yor._Store(spark) as store:
+        model = pitman_yor.fit_restaurants(docs, store)
+        assert len(store.paths) == 3  # words, gains of repeated pairs, gains of single ones
+        assert model.gains.count() == model.gains.select("code").distinct().count() == 9
+
+
+def test_looked_up_and_joined_words_score_alike(spark, monkeypatch):
+    texts = ["s0 a b e0", "s1 b a e1", "s2 a c e2", "s3 c b d e3"]  # no pair repeats, so seating is certain
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = []
+    for share in (0.0, 0.12, 2.0):
+        monkeypatch.setattr(pitman_yor, "LOOKUP_SHARE", share)
+        scores.append([r["score"] for r in pitman_yor.score_texts(docs, F.lit(True)).orderBy("doc_id").collect()])
+    assert scores[1] == pytest.approx(scores[0], rel=1e-6) and scores[2] == pytest.approx(scores[0], rel=1e-6)
+
+
 def test_perplexity_rules_reject_another_script_and_count_repeats(spark):
     line = prose(2, 12)
     texts = [prose(i, 120) for i in range(60)] + [" ".join("".join(random.Random(i * 99 + j).choices("QXZ#%*", k=7)) for j in range(150)) for i in range(1)]
