@@ -186,6 +186,23 @@ def test_seating_keeps_only_the_tables_that_scores_need(spark):
         assert model.gains.count() == model.gains.select("code").distinct().count() == 9
 
 
+def test_sweeps_join_only_words_of_repeated_pairs(spark):
+    sizes = []
+
+    class Measured(pitman_yor._Store):
+        def __call__(self, df):
+            table = super().__call__(df)
+            if table.columns == ["half", "own", "serving"]:
+                sizes.append(table.count())
+            return table
+
+    docs = spark.createDataFrame([("a b a b",), (" ".join(f"s{i}" for i in range(10)),)], "text string")
+    with Measured(spark) as store:
+        pitman_yor.fit_restaurants(docs, store)
+    *_, last = sizes
+    assert sizes[-1 - pitman_yor.SWEEPS:-1] == [2] * pitman_yor.SWEEPS and last == 13  # a and b; all words and the end
+
+
 def test_looked_up_and_joined_words_score_alike(spark, monkeypatch):
     texts = ["s0 a b e0", "s1 b a e1", "s2 a c e2", "s3 c b d e3"]  # no pair repeats, so seating is certain
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
