@@ -4,6 +4,7 @@ copies of a row arriving in different micro-batches, and across a restart."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from tests.helpers import spark_rows
@@ -12,7 +13,7 @@ from vigia.schemas import RAW_SCHEMA
 from vigia.session import Workspace
 from vigia.sources.io import conform
 from vigia.sources.tables import Tables
-from vigia.streaming.jobs import run_counts_stream, table_stream
+from vigia.streaming.jobs import monthly_count_updates, run_counts_stream, table_stream
 
 
 def _split_reports(spark, source: str, folder: str, parts: int):
@@ -54,6 +55,28 @@ def test_stream_counts_equal_batch_counts_across_batches_and_restart(spark, data
     assert got == want
 
 
+def test_reports_are_told_apart_by_a_digest(spark):
+    # Made-up reports: the same one twice, others that differ in one value or only in where a value is
+    # missing, and some that can't be counted.
+    base = {"delito_texto": "FRAUDE", "sexo": "Femenino", "tipo_persona": "FISICA", "anio_hecho": 2020.0,
+            "fecha_hecho": "2020-05-11", "alcaldia_hechos": "A", "colonia_datos": "X", "latitud": 19.5}
+    changes = [{}, {"id_carpeta": 7}, {"edad": 30.0}, {"latitud": None, "longitud": 19.5}, {"categoria_fuente": "Mayo"},
+               {"mes_hecho": "Mayo"}, {"fecha_hecho": "12/05/2020"}, {"delito_texto": "TWICE"},
+               {"colonia_datos": None}, {"fecha_hecho": "?"}, {"delito_texto": "OTHER"}, {"delito_texto": None}]
+    rows = [tuple((base | change).get(f) for f in RAW_SCHEMA.names) for change in changes]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    lookup = spark.createDataFrame([("FRAUDE", "fraud"), ("TWICE", "threats"), ("TWICE", "threats"), ("TWICE", "ignore"),
+                                    ("OTHER", "ignore"), ("OTHER", None)], "Delito string, new_cats string")
+    got = spark_rows(monthly_count_updates(raw, lookup))
+    assert got == spark_rows(panel.sparse_counts(cleaning.clean_incidents(raw, lookup)))
+    assert [r[1:] for r in got] == [("fraud", "A || X", 6), ("threats", "A || X", 2)]
+    folder = tempfile.mkdtemp(prefix="vigia-reports-")
+    raw.write.parquet(os.path.join(folder, "victim_reports.parquet"))
+    stream = monthly_count_updates(table_stream(spark, folder, "victim_reports", RAW_SCHEMA), lookup)
+    keys = re.search(r"Deduplicate \[(.*?)\]", stream._jdf.queryExecution().analyzed().toString())[1]
+    assert re.findall(r"(\w+)#", keys) == ["digest_1", "digest_2"]
+
+
 def test_request_answers_arrive_once_across_a_restart(spark):
     import datetime as dt
 

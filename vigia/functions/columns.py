@@ -26,6 +26,16 @@ def compound_key(left: str | Column, right: str | Column, sep: str = KEY_SEPARAT
     return F.concat(_col(left), F.lit(sep), _col(right))
 
 
+def row_digest(columns: Iterable[str | Column]) -> list[Column]:
+    """Two 64-bit hashes that together stand for a row of these columns.
+
+    Equal rows have equal digests, and different ones practically never do, at 128 bits.
+    Missing values are hashed as such, since a hash alone skips them.
+    """
+    columns = [_col(c) for c in columns]
+    return [F.xxhash64(F.lit(seed), *[c.isNull() for c in columns], *columns).alias(f"digest_{seed}") for seed in (1, 2)]
+
+
 def key_head(c: str | Column, sep: str = KEY_SEPARATOR) -> Column:
     """The left part of a compound key (text before the first separator)."""
     return F.substring_index(_col(c), sep, 1)

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vigia.functions.columns import compound_key
+from vigia.functions.columns import compound_key, month_bucket, parse_date, row_digest
 from vigia.operators.filters import drop_columns, exclude_value, keep_after, keep_present
 from vigia.operators.joins import bounded_broadcast, recode
 from vigia.plans.cleaning import YEAR_BOUND, city_persons
 from vigia.plans.forecast import answer_requests, current_forecast
 from vigia.plans.mapping import CUBE_BROADCAST_ROWS, answer_selections, stored_cube
 from vigia.plans.panel import counted_rows
-from vigia.schemas import CLEANING_DROP, IGNORE, RAW_SCHEMA
+from vigia.schemas import CATEGORIES, CLEANING_DROP, IGNORE, RAW_SCHEMA
 from vigia.session import Workspace
 from vigia.sources.io import conform
 from vigia.sources.published import upsert, upserted_table
@@ -45,17 +45,23 @@ def monthly_count_updates(raw: DataFrame, lookup: DataFrame) -> DataFrame:
 
     Repeated rows are removed over the dropped-column projection by a
     stateful deduplication, so copies arriving in different micro-batches
-    still count once; rows that later steps drop never enter its state.  The age repair does not bear on counts and is skipped.
+    still count once.  Reports that can't be counted, for want of a month, a neighbourhood or
+    a listed category, never reach it, and it shuffles and keeps a digest of each report
+    instead of all its columns.  The age repair does not bear on counts and is skipped.
     The reports carry no arrival time to bound that state by a watermark,
-    so it holds one key per distinct report: on a cluster, run the stream
+    so it holds one digest per distinct report: on a cluster, run the stream
     with the RocksDB state store, which keeps it on local disk and in the
     checkpoint rather than in executor memory.
     """
     wanted = keep_present(keep_after(city_persons(raw), "anio_hecho", YEAR_BOUND), "sexo")
-    rows = drop_columns(wanted, CLEANING_DROP).dropDuplicates()
+    rows = drop_columns(wanted, CLEANING_DROP)
+    month, place = month_bucket(parse_date("fecha_hecho")), compound_key("alcaldia_hechos", "colonia_datos")
+    rows = rows.select(*row_digest(rows.columns), "delito_texto", month.alias("Date"), place.alias("Neighborhood"))
+    rows = keep_present(keep_present(rows, "Date"), "Neighborhood")
+    listed = lookup.where(F.col("new_cats").isin(list(CATEGORIES))).select(F.col("Delito").alias("delito_texto")).distinct()
+    rows = rows.join(bounded_broadcast(listed), "delito_texto", "left_semi").dropDuplicates(["digest_1", "digest_2"])
     rows = exclude_value(recode(rows, lookup, "delito_texto"), "new_cats", IGNORE)
-    clean = rows.select(F.col("fecha_hecho").alias("Date"), F.col("new_cats").alias("Category"),
-                        compound_key("alcaldia_hechos", "colonia_datos").alias("Neighborhood"))
+    clean = rows.select("Date", F.col("new_cats").alias("Category"), "Neighborhood")
     return (counted_rows(clean).groupBy("year_month", "Category", "Neighborhood")
             .agg(F.count(F.lit(1)).alias("Count")))
 
@@ -67,6 +73,8 @@ def run_counts_stream(raw: DataFrame, lookup: DataFrame, ws: Workspace, name: st
 
     Each batch brings the new totals of the counts that changed, and only months with such
     a count are written again.  A batch repeated after a stop sets the same totals once more.
+    State that holds whole reports, under ``checkpoint``, can't be continued: such a stream starts
+    over with the first file and sets all totals anew.
     """
     table, keys = f"streams/{name}/table", ["year_month", "Category", "Neighborhood"]
     counts = monthly_count_updates(raw, lookup)
@@ -75,7 +83,7 @@ def run_counts_stream(raw: DataFrame, lookup: DataFrame, ws: Workspace, name: st
         upsert(ws, table, batch, keys, "year_month")
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(update)
-              .option("checkpointLocation", ws.path(f"streams/{name}/checkpoint")))
+              .option("checkpointLocation", ws.path(f"streams/{name}/digests")))
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     query.awaitTermination()
     return upserted_table(ws, table, counts.schema)
