@@ -8,12 +8,14 @@ import random
 import numpy as np
 import pytest
 
-from tests.helpers import norm
+from tests.helpers import norm, spark_rows
 from tests.test_forecast_errors import _panel
 from vigia.models.lstm import MULTISTEP, forward, init_params
-from vigia.plans import forecast, mapping, outlook, places, reporting_delay, sequences
+from vigia.operators.ordering import sample_rows
+from vigia.plans import cleaning, forecast, mapping, outlook, places, reporting_delay, sequences
 from vigia.plans.registry import tensor_rows
-from vigia.schemas import CATEGORIES, CATEGORY_COLUMNS, POINT_SCHEMA
+from vigia.schemas import CATEGORIES, CATEGORY_COLUMNS, POINT_SCHEMA, RAW_SCHEMA, SAMPLING_DROP
+from vigia.session import Workspace
 
 
 def test_young_months_grow_as_older_ones_did(spark):
@@ -116,6 +118,31 @@ def test_spellings_of_one_place_share_the_most_frequent(spark):
     assert got == {n: (names[n], keep) for n, keep in first.items()}
 
 
+def test_sample_merges_whole_rows_only_near_it(spark, monkeypatch):
+    # Made-up reports: some twice under another id, some without sex or age, some with an impossible age.
+    values = {"id_carpeta": "id", "delito_texto": "'ROBO'", "categoria_fuente": "if(k % 3 = 0, null, 'ROBO')",
+              "sexo": "if(k % 4 = 0, null, 'Femenino')", "edad": "if(k % 5 = 0, null, k % 130)", "tipo_persona": "'FISICA'",
+              "anio_hecho": "2020", "latitud": "if(k % 7 = 0, null, 19 + k / 10000)", "longitud": "-99 - k / 10000"}
+    raw = spark.range(3000).selectExpr("id", "id % 2000 AS k").selectExpr(
+        *[f"cast({values.get(f.name, 'null')} AS {f.dataType.simpleString()}) AS {f.name}" for f in RAW_SCHEMA])
+    whole = cleaning.sampling_rows(raw)
+    ages = cleaning.merged_age_mean(raw, SAMPLING_DROP).first()
+    assert ages["rows"] == whole.count() == 1500
+    expected = sorted(sample_rows(whole, 50, 3).where("categoria_fuente = 'ROBO'").select("latitud", "longitud").collect())
+    stored, checkpoint = [], Workspace.checkpoint
+
+    def measured(self, df):
+        stored.append((table := checkpoint(self, df)).count())
+        return table
+
+    monkeypatch.setattr(Workspace, "checkpoint", measured)
+    assert sorted(mapping.sampled_points(raw, "robo", n=50, seed=3).collect()) == expected and 0 < len(expected) < 50
+    assert stored == [50]
+    assert spark_rows(sample_rows(whole, 50, 3, among=10 ** 6)) == spark_rows(sample_rows(whole, 50, 3))  # far fewer rows than told
+    nobody = raw.where("edad IS NULL")
+    assert mapping.sampled_points(nobody, "robo", n=50).count() > 0 == mapping.sampled_points(raw.limit(0), "robo").count()
+
+
 def test_sampled_points_come_from_the_sample(spark, data_root):
     from vigia.sources.tables import Tables
 

Merge whole reports only near the sample when sampling map points

Symptom: sampled_points shuffles about 2.5 GB for each GB of victim reports that it reads, to return at most 100 points.
Evidence: All reports were merged over their fourteen columns, 186 MB of shuffle, and stored, only to take the mean age and then the rows with the lowest hashes.
Fix: The mean age and the number of rows come from 128-bit digests of the reports. The sample then filters by its own hash before reports are merged, so only a few hundred whole rows are shuffled; if too few pass, it is drawn from all rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 342 -> 215 s, shuffle 1.86 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.04 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 503 -> 168 MB; at 6 GB of input CPU 1433 -> 656 s, shuffle 11.12 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 6.24 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 671 -> 268 MB; with hot keys, at 1 GB of input CPU 348 -> 213 s, shuffle 1.84 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.03 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 503 -> 168 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,11 +35,11 @@ def period_bounds(df: DataFrame, period: str) -> DataFrame:
     return df.agg(F.min(period).alias("first_month"), F.max(period).alias("last_month"))
 
 
-def impute_mean(df: DataFrame, col: str) -> DataFrame:
+def impute_mean(df: DataFrame, col: str, mean: Column | None = None) -> DataFrame:
     """Fills missing ``col`` with the unrounded mean of its present values.
 
-    The mean is a scalar subquery that reads ``df`` a second time; pass a stored
-    frame where that is costly.
+    Unless ``mean`` is given, it is a scalar subquery that reads ``df`` a second time; pass a
+    stored frame where that is costly.
     """
-    mean = df.agg(F.avg(col)).scalar()
+    mean = df.agg(F.avg(col)).scalar() if mean is None else mean
     return df.withColumn(col, F.coalesce(F.col(col), mean))

@@ -67,16 +67,26 @@ def preview(df: DataFrame, n: int, order: Sequence[str | Column], name: str = "p
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def sample_rows(df: DataFrame, n: int, seed: int, cols: Sequence[str] | None = None) -> DataFrame:
+def sample_rows(df: DataFrame, n: int, seed: int, cols: Sequence[str] | None = None, among: int | None = None) -> DataFrame:
     """Seeded sample of ``min(n, N)`` rows without replacement.
 
     Each row is ranked by a hash of the seed and its own values, so the same
     seed and input give the same rows whatever the partitioning; copies of a
     row tie and are interchangeable.  The top-n runs per partition first.
+
+    With the number of rows, ``among``, only those are ranked whose hash is so low that about 2 ``n`` + 100
+    rows have one.  As a filter this comes before all steps of ``df`` that it can pass, such as the
+    merging of repeated rows.  The sample is stored, and drawn from all rows if these were too few.
     """
     cols = list(cols or df.columns)
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    return df.orderBy(key, *[F.col(c).asc_nulls_first() for c in cols]).limit(n)
+    first = lambda rows: rows.orderBy(key, *[F.col(c).asc_nulls_first() for c in cols]).limit(n)
+    wanted = 2 * n + 100
+    if among is not None and among > wanted:
+        low = Workspace(df.sparkSession).checkpoint(first(df.where(key < F.lit((wanted << 64) // among - (1 << 63)))))
+        if low.count() == n:
+            return low
+    return first(df)
 
 
 def first_point(df: DataFrame, order: Sequence[str | Column], lat: str, lon: str,

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigia.functions.columns import compound_key, to_integer
+from vigia.functions.columns import compound_key, row_digest, to_integer
 from vigia.operators.aggregates import impute_mean
 from vigia.operators.filters import (
     drop_columns, exclude_value, fill_missing, keep_after, keep_equal, keep_null, keep_present,
@@ -47,18 +47,19 @@ def recent(raw: DataFrame, drop: Sequence[str] = CLEANING_DROP, year_bound: int
 
 
 def repaired(raw: DataFrame, drop: Sequence[str] = CLEANING_DROP, year_bound: int = YEAR_BOUND,
-             age_limit: int = AGE_LIMIT, ages: bool = True) -> DataFrame:
+             age_limit: int = AGE_LIMIT, ages: bool = True, mean: Column | None = None) -> DataFrame:
     """Everything up to and including the coordinate repair.
 
     The merged rows are written to the shared folder, from which both the age mean
     and the rows themselves are read: the raw table is scanned and merged once.
+    With a ``mean`` that is known already they are not stored.
     Without ``ages`` nothing needs the mean, so the rows are not stored and lose
     their age after merging.
     """
     df = recent(raw, drop, year_bound)
     if ages:
-        df = null_above(Workspace(raw.sparkSession).checkpoint(df), "edad", age_limit)
-        df = impute_mean(df, "edad")
+        df = Workspace(raw.sparkSession).checkpoint(df) if mean is None else df
+        df = impute_mean(null_above(df, "edad", age_limit), "edad", mean)
     else:
         df = drop_columns(df, ["edad"])
     df = keep_present(df, "sexo")
@@ -142,9 +143,21 @@ def imputed_age(raw: DataFrame, year_bound: int = YEAR_BOUND, age_limit: int = A
                   F.count_if(valid.isNull()).cast("long").alias("rows_filled"))
 
 
-def sampling_rows(raw: DataFrame, year_bound: int = YEAR_BOUND, age_limit: int = AGE_LIMIT) -> DataFrame:
+def merged_age_mean(raw: DataFrame, drop: Sequence[str] = CLEANING_DROP, year_bound: int = YEAR_BOUND,
+                    age_limit: int = AGE_LIMIT) -> DataFrame:
+    """One row: the ``mean`` age that ``repaired`` fills in, and how many ``rows`` it returns.
+
+    Repeated rows are merged by their digest, so only that is shuffled with the age.
+    """
+    df = keep_after(drop_columns(city_persons(raw), drop), "anio_hecho", year_bound)
+    merged = df.select(*row_digest(df.columns), "edad", F.col("sexo").isNotNull().alias("kept")).distinct()
+    return null_above(merged, "edad", age_limit).agg(F.avg("edad").alias("mean"), F.count_if("kept").alias("rows"))
+
+
+def sampling_rows(raw: DataFrame, year_bound: int = YEAR_BOUND, age_limit: int = AGE_LIMIT,
+                  mean: Column | None = None) -> DataFrame:
     """The map sampler's light cleaning: the shorter drop list, no recoding."""
-    return repaired(raw, SAMPLING_DROP, year_bound, age_limit)
+    return repaired(raw, SAMPLING_DROP, year_bound, age_limit, mean=mean)
 
 
 def lookup_repeated_keys(lookup: DataFrame) -> DataFrame:

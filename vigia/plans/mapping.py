@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from vigia.functions.columns import regex_contains
 from vigia.operators.filters import filter_facets, search_keyword
 from vigia.operators.ordering import first_point, sample_rows
-from vigia.plans.cleaning import YEAR_BOUND, sampling_rows
-from vigia.schemas import ALL, DEFAULT_CENTER, FACETS, NUMERIC_FACETS
+from vigia.plans.cleaning import YEAR_BOUND, merged_age_mean, sampling_rows
+from vigia.schemas import ALL, DEFAULT_CENTER, FACETS, NUMERIC_FACETS, SAMPLING_DROP
 from vigia.operators.joins import bounded_broadcast
 from vigia.plans.explore import run_publish_map_points
 from vigia.sources.io import query_table, read_table
@@ -90,8 +90,13 @@ def keyword_search(points: DataFrame, pattern: str) -> DataFrame:
 
 def sampled_points(raw: DataFrame, pattern: str, n: int = 100, seed: int = 42) -> DataFrame:
     """Samples ``n`` lightly cleaned rows, then keeps those whose source
-    category matches the keyword; the search runs after the sample."""
-    sample = sample_rows(sampling_rows(raw), n, seed)
+    category matches the keyword; the search runs after the sample.
+
+    The age mean and the number of rows are taken first, so that whole rows are
+    merged only where they can be in the sample."""
+    ages = merged_age_mean(raw, SAMPLING_DROP).first()
+    rows = sampling_rows(raw, mean=F.lit(ages["mean"]).cast("double"))
+    sample = sample_rows(rows, n, seed, among=ages["rows"])
     return sample.where(regex_contains("categoria_fuente", pattern)).select("latitud", "longitud")
 
 
